@@ -44,14 +44,19 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_catalog(station_coordinates(spark, data_dir), tables.station_limits(spark, data_dir))
 
 
-def requests_with_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    req = tables.search_requests(spark, data_dir)
+def search_requests(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """The given requests, or the stored search table when none are given."""
+    return tables.search_requests(spark, data_dir) if requests is None else requests
+
+
+def requests_with_radius(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    req = search_requests(spark, data_dir, requests)
     return req.withColumn("radius", F.col("blocks") * F.lit(MILES_PER_BLOCK))
 
 
-def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_stations(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
     """Catalogue stations within each request's radius, with ``position``."""
-    req = requests_with_radius(spark, data_dir).select("request_id", "latitude", "longitude", "radius")
+    req = requests_with_radius(spark, data_dir, requests).select("request_id", "latitude", "longitude", "radius")
     pairs = search.stations_within_radius(req, catalogue(spark, data_dir))
     return search.with_position(pairs, "position")
 
@@ -60,16 +65,20 @@ def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.station_models(spark, data_dir)
 
 
-def stations_with_model(spark: SparkSession, data_dir: str, models: DataFrame | None = None) -> DataFrame:
+def stations_with_model(
+    spark: SparkSession, data_dir: str, models: DataFrame | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """Nearby stations that have at least one weight in the model store."""
     models = model_weights(spark, data_dir) if models is None else models
-    near = nearby_stations(spark, data_dir).select("request_id", "station_id", "dist")
+    near = nearby_stations(spark, data_dir, requests).select("request_id", "station_id", "dist")
     return near.join(models.select("station_id").distinct(), "station_id", "left_semi")
 
 
-def ranked_stations(spark: SparkSession, data_dir: str, models: DataFrame | None = None) -> DataFrame:
+def ranked_stations(
+    spark: SparkSession, data_dir: str, models: DataFrame | None = None, requests: DataFrame | None = None
+) -> DataFrame:
     """Stations with a model numbered 1..N per request, nearest first."""
-    return search.with_position(stations_with_model(spark, data_dir, models), "station_rank")
+    return search.with_position(stations_with_model(spark, data_dir, models, requests), "station_rank")
 
 
 def weather_normals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Stored tables live under one root folder that every executor can reach.
 The root comes from the session: ``curbcast.store.dir`` when set, else the
 cluster's ``spark.checkpoint.dir``.  Only when neither is set does the job
 choose one itself, under ``spark.sql.warehouse.dir``.  Tables of different
-input datasets go to separate sub-folders.
+input datasets, and of different library versions, go to separate
+sub-folders, so a stream never resumes from state an older version wrote.
 
 Writes are reruns-safe: a table is replaced whole (or a partition at a
 time), so running a job twice, or again after a stop, leaves the same rows.
@@ -23,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast import __version__
+
 STORE_CONF = "curbcast.store.dir"
 
 
@@ -64,7 +67,7 @@ def dataset_key(data_dir: str) -> str:
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """Path of a stored table derived from the dataset in ``data_dir``."""
-    return f"{store_root(spark)}/curbcast/{dataset_key(data_dir)}/{name}"
+    return f"{store_root(spark)}/curbcast-{__version__}/{dataset_key(data_dir)}/{name}"
 
 
 def checkpointer(spark: SparkSession):
