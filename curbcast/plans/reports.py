@@ -16,8 +16,16 @@ from curbcast.functions.calendar import minutes_of_day, slot_label
 from curbcast.operators import readings
 from curbcast.plans import common
 
-_AVAILABLE = (F.col("paidoccupancy") < F.col("parkingspacecount")).cast("double")
-_RATE = F.when(F.col("parkingspacecount") > 0, F.col("paidoccupancy") / F.col("parkingspacecount"))
+
+
+def _available() -> F.Column:
+    """1.0 when a bucket had a free space (paid below capacity), else 0.0."""
+    return (F.col("paidoccupancy") < F.col("parkingspacecount")).cast("double")
+
+
+def _rate() -> F.Column:
+    """Occupancy rate of a bucket with capacity, not clipped; null otherwise."""
+    return F.when(F.col("parkingspacecount") > 0, F.col("paidoccupancy") / F.col("parkingspacecount"))
 
 
 def area_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +39,8 @@ def daily_occupancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     b = common.station_buckets(spark, data_dir)
     return b.groupBy("station_id", F.to_date("occupancydatetime").alias("date")).agg(
         F.count(F.lit(1)).alias("n_buckets"),
-        F.avg(_AVAILABLE).alias("share_available"),
-        F.max(_RATE).alias("peak_rate"),
+        F.avg(_available()).alias("share_available"),
+        F.max(_rate()).alias("peak_rate"),
     )
 
 
@@ -45,7 +53,7 @@ def station_open_spots_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy("station_id", slot_label("occupancydatetime").alias("slot_label")).agg(
         F.count(F.lit(1)).alias("n_buckets"),
         F.avg(F.col("parkingspacecount") - F.col("paidoccupancy")).alias("mean_open_spots"),
-        F.avg(_AVAILABLE).alias("share_available"),
+        F.avg(_available()).alias("share_available"),
     )
 
 
@@ -56,14 +64,14 @@ def station_availability_profile(spark: SparkSession, data_dir: str) -> DataFram
         "station_id",
         F.weekday("occupancydatetime").alias("dow"),
         F.hour("occupancydatetime").alias("hr"),
-    ).agg(F.count(F.lit(1)).alias("n_buckets"), F.avg(_AVAILABLE).alias("share_available"))
+    ).agg(F.count(F.lit(1)).alias("n_buckets"), F.avg(_available()).alias("share_available"))
 
 
 def area_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of station buckets with a free space, per paid area and hour."""
     b = area_buckets(spark, data_dir)
     return b.groupBy("paidparkingarea", F.hour("occupancydatetime").alias("hr")).agg(
-        F.count(F.lit(1)).alias("n_buckets"), F.avg(_AVAILABLE).alias("share_available")
+        F.count(F.lit(1)).alias("n_buckets"), F.avg(_available()).alias("share_available")
     )
 
 
@@ -71,7 +79,7 @@ def monthly_availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of station buckets with a free space, per paid area and month."""
     b = area_buckets(spark, data_dir)
     return b.groupBy("paidparkingarea", F.trunc(F.to_date("occupancydatetime"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_buckets"), F.avg(_AVAILABLE).alias("share_available")
+        F.count(F.lit(1)).alias("n_buckets"), F.avg(_available()).alias("share_available")
     )
 
 
@@ -90,8 +98,8 @@ def station_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy("station_id", F.year("occupancydatetime").alias("year")).agg(
         F.sum("n").cast("long").alias("n_readings"),
         F.count(F.lit(1)).alias("n_buckets"),
-        F.avg(_RATE).alias("occupancy_rate"),
-        F.avg(_AVAILABLE).alias("share_available"),
+        F.avg(_rate()).alias("occupancy_rate"),
+        F.avg(_available()).alias("share_available"),
     )
 
 
@@ -104,7 +112,7 @@ def weather_effect_on_availability(spark: SparkSession, data_dir: str) -> DataFr
         .otherwise(F.lit("dry"))
     )
     return h.groupBy(kind.alias("day_kind"), F.hour("occupancydatetime").alias("hr")).agg(
-        F.count(F.lit(1)).alias("n_buckets"), F.avg(_AVAILABLE).alias("share_available")
+        F.count(F.lit(1)).alias("n_buckets"), F.avg(_available()).alias("share_available")
     )
 
 
