@@ -52,8 +52,16 @@ def chord_for_distance(miles: float, radius: float = SPHERE_RADIUS_MILES) -> flo
     return max(2.0 * math.sin(angle / 2.0) * (1 + 1e-9), 1e-12)
 
 
-def grid_cell(lat, lng, edge: float) -> Column:
-    """Cube of the fixed-radius grid that holds a point, as a struct (x, y, z)."""
+def _edge(edge) -> Column:
+    return edge if isinstance(edge, Column) else F.lit(float(edge))
+
+
+def grid_cell(lat, lng, edge) -> Column:
+    """Cube of the fixed-radius grid that holds a point, as a struct (x, y, z).
+
+    ``edge`` is a number or a Column (one edge per row).
+    """
+    edge = _edge(edge)
     x, y, z = unit_vector(lat, lng)
     return F.struct(
         F.floor(x / edge).alias("x"),
@@ -62,8 +70,9 @@ def grid_cell(lat, lng, edge: float) -> Column:
     )
 
 
-def neighbour_cells(lat, lng, edge: float) -> Column:
+def neighbour_cells(lat, lng, edge) -> Column:
     """The 27 cubes around a point's cube, as an array of structs (x, y, z)."""
+    edge = _edge(edge)
     x, y, z = unit_vector(lat, lng)
     cx, cy, cz = F.floor(x / edge), F.floor(y / edge), F.floor(z / edge)
     offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]

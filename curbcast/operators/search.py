@@ -42,6 +42,11 @@ def _level_edge(level: int, base_radius: float = BASE_RADIUS_MILES) -> float:
     return chord_for_distance(base_radius) * (2.0**level)
 
 
+def _level_edge_col(level, base_radius: float = BASE_RADIUS_MILES):
+    """Cube edge of a grid level given as a Column."""
+    return F.lit(chord_for_distance(base_radius)) * F.pow(F.lit(2.0), level)
+
+
 def _guaranteed_radius(level: int, base_radius: float = BASE_RADIUS_MILES) -> float:
     """Largest distance whose chord fits in one cube edge at ``level``."""
     edge = _level_edge(level, base_radius) / (1 + 1e-9)
@@ -56,28 +61,6 @@ def _level_of_radius(radius, base_radius: float = BASE_RADIUS_MILES):
     return F.least(F.ceil(F.log2(ratio)), F.lit(MAX_LEVEL)).cast("int")
 
 
-def stations_in_cells(stations: DataFrame, levels: list[int], base_radius: float = BASE_RADIUS_MILES) -> DataFrame:
-    """Stations with a known position, one row per grid level asked for."""
-    located = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    out = None
-    for level in levels:
-        df = located.withColumns(
-            {"level": F.lit(level), "cell": grid_cell("latitude", "longitude", _level_edge(level, base_radius))}
-        )
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
-def _probes(points: DataFrame, levels: list[int], base_radius: float) -> DataFrame:
-    out = None
-    for level in levels:
-        df = points.where(F.col("level") == level).withColumn(
-            "cell", F.explode(neighbour_cells("q_lat", "q_lng", _level_edge(level, base_radius)))
-        )
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def stations_within_radius(
     requests: DataFrame,
     stations: DataFrame,
@@ -88,9 +71,13 @@ def stations_within_radius(
 
     ``requests`` carries ``request_id, latitude, longitude`` and the radius
     column; ``stations`` carries ``station_id, latitude, longitude`` and any
-    further columns, which are passed through.  Searches up to
-    ``base_radius`` use the finest grid.  Larger radii use coarser levels of
-    the same grid, so no search is capped or dropped.  A null coordinate on
+    further columns, which are passed through.  A search up to
+    ``base_radius`` probes the finest grid (level 0); a larger radius probes
+    a coarser level of the same grid, whose edge doubles per level, so no
+    search is capped or dropped.  Stations are placed on every level in a
+    narrow map step and then kept only on the levels some search uses (a
+    broadcast semi-join with at most ``MAX_LEVEL + 1`` rows), so the shuffle
+    carries one copy per used level, normally one.  A null coordinate on
     either side matches nothing.
     """
     req = (
@@ -103,13 +90,16 @@ def stations_within_radius(
         )
         .withColumn("level", _level_of_radius("q_radius", base_radius))
     )
-    # The levels present decide which copies of the station grid are built.
-    # Almost every search sits at level 0; the list holds at most a few ints.
-    levels = sorted(r[0] for r in req.select("level").distinct().collect())
-    if not levels:
-        levels = [0]
-    cells = stations_in_cells(stations, levels, base_radius)
-    probes = _probes(req, levels, base_radius)
+    probes = req.withColumn(
+        "cell", F.explode(neighbour_cells("q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius)))
+    )
+    used_levels = req.select("level").distinct()
+    cells = (
+        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
+        .join(F.broadcast(used_levels), "level", "left_semi")
+        .withColumn("cell", grid_cell("latitude", "longitude", _level_edge_col(F.col("level"), base_radius)))
+    )
     joined = probes.join(cells, ["level", "cell"])
     dist = great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
     return (

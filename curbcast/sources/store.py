@@ -73,13 +73,20 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 def checkpointer(spark: SparkSession):
     """A callable that materialises a DataFrame to reliable storage.
 
-    Used to cut long lineages (iterative jobs).  Reliable checkpoints survive
-    the loss of executors; local checkpoints would not.
+    Used to cut long lineages (iterative jobs).  Each call writes the rows as
+    Parquet to a new folder under the session's checkpoint folder and reads
+    them back: like ``checkpoint()`` it survives the loss of executors (a
+    local checkpoint would not), but it writes columnar files that are read
+    back vectorised instead of serialised row objects.
     """
-    checkpoint_root(spark)
+    root = checkpoint_root(spark).rstrip("/") + "/curbcast-materialized-" + uuid.uuid4().hex[:12]
+    counter = [0]
 
     def materialise(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        counter[0] += 1
+        path = f"{root}/{counter[0]:04d}"
+        df.write.mode("error").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     return materialise
 
