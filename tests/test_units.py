@@ -187,3 +187,20 @@ def test_great_circle_matches_law_of_cosines_away_from_zero(spark):
     la1, lo1, la2, lo2 = map(math.radians, (47.6, -122.3, 47.7, -122.2))
     cosines = 3963 * math.acos(math.sin(la1) * math.sin(la2) + math.cos(la1) * math.cos(la2) * math.cos(lo2 - lo1))
     assert x == pytest.approx(cosines, rel=1e-9)
+
+
+def test_feature_pipeline_matches_training_rows(spark):
+    from pyspark.ml import Pipeline
+
+    from curbcast.config import HARMONIC_COLUMNS
+    from curbcast.operators.pipeline import CalendarSplitter, HarmonicExpander
+
+    df = spark.createDataFrame([(T(2024, 6, 3, 9, 35),), (T(2023, 1, 1, 17, 55),)], "occupancydatetime timestamp_ntz")
+    model = Pipeline(stages=[CalendarSplitter(), HarmonicExpander(keepInputs=False)]).fit(df)
+    out = model.transform(df)
+    assert [c for c in out.columns if c.startswith(("sin_", "cos_"))] == list(HARMONIC_COLUMNS)
+    direct = df.withColumns(harmonic_features("occupancydatetime"))
+    a = sorted(tuple(r) for r in out.select("occupancydatetime", *HARMONIC_COLUMNS).collect())
+    b = sorted(tuple(r) for r in direct.select("occupancydatetime", *HARMONIC_COLUMNS).collect())
+    assert a == b
+    assert "doy" not in out.columns and "mon" in out.columns
