@@ -66,12 +66,14 @@ def stations_within_radius(
     stations: DataFrame,
     radius_col: str = "radius",
     base_radius: float = BASE_RADIUS_MILES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every (request, station) pair with ``dist <= radius``, inclusive.
 
     ``requests`` carries ``request_id, latitude, longitude`` and the radius
     column; ``stations`` carries ``station_id, latitude, longitude`` and any
-    further columns, which are passed through.  A search up to
+    further columns, which are passed through, as are the request columns
+    named in ``keep``.  A search up to
     ``base_radius`` probes the finest grid (level 0); a larger radius probes
     a coarser level of the same grid, whose edge doubles per level, so no
     search is capped or dropped.  Stations are placed on every level in a
@@ -84,6 +86,7 @@ def stations_within_radius(
         requests.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col(radius_col) >= 0))
         .select(
             "request_id",
+            *keep,
             F.col("latitude").alias("q_lat"),
             F.col("longitude").alias("q_lng"),
             F.col(radius_col).alias("q_radius"),

@@ -54,10 +54,17 @@ def requests_with_radius(spark: SparkSession, data_dir: str, requests: DataFrame
     return req.withColumn("radius", F.col("blocks") * F.lit(MILES_PER_BLOCK))
 
 
-def nearby_stations(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
-    """Catalogue stations within each request's radius, with ``position``."""
-    req = requests_with_radius(spark, data_dir, requests).select("request_id", "latitude", "longitude", "radius")
-    pairs = search.stations_within_radius(req, catalogue(spark, data_dir))
+def nearby_stations(
+    spark: SparkSession, data_dir: str, requests: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Catalogue stations within each request's radius, with ``position``.
+
+    Request columns named in ``keep`` are carried along.
+    """
+    req = requests_with_radius(spark, data_dir, requests).select(
+        "request_id", *keep, "latitude", "longitude", "radius"
+    )
+    pairs = search.stations_within_radius(req, catalogue(spark, data_dir), keep=keep)
     return search.with_position(pairs, "position")
 
 
@@ -66,19 +73,27 @@ def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_with_model(
-    spark: SparkSession, data_dir: str, models: DataFrame | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models: DataFrame | None = None,
+    requests: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Nearby stations that have at least one weight in the model store."""
     models = model_weights(spark, data_dir) if models is None else models
-    near = nearby_stations(spark, data_dir, requests).select("request_id", "station_id", "dist")
+    near = nearby_stations(spark, data_dir, requests, keep).select("request_id", *keep, "station_id", "dist")
     return near.join(models.select("station_id").distinct(), "station_id", "left_semi")
 
 
 def ranked_stations(
-    spark: SparkSession, data_dir: str, models: DataFrame | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models: DataFrame | None = None,
+    requests: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Stations with a model numbered 1..N per request, nearest first."""
-    return search.with_position(stations_with_model(spark, data_dir, models, requests), "station_rank")
+    return search.with_position(stations_with_model(spark, data_dir, models, requests, keep), "station_rank")
 
 
 def weather_normals(spark: SparkSession, data_dir: str) -> DataFrame:
