@@ -28,32 +28,32 @@ def wide_weights(models: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     return models.groupBy("station_id").agg(*aggs)
 
 
-def feature_value(f: str) -> Column:
-    return F.lit(1.0) if f == "intercept" else F.col(f).cast("double")
+def _feature_sql(f: str) -> str:
+    return "1.0D" if f == "intercept" else f"CAST(`{f}` AS DOUBLE)"
 
 
-def logit(features=MODEL_FEATURES) -> Column:
+def logit_sql(features=MODEL_FEATURES) -> str:
     """``z``: sum of weight times feature, absent weights counting as 0."""
-    terms = [F.coalesce(F.col(f"w_{f}") * feature_value(f), F.lit(0.0)) for f in features]
-    z = terms[0]
-    for t in terms[1:]:
-        z = z + t
-    return z
+    return " + ".join(f"coalesce(`w_{f}` * {_feature_sql(f)}, 0.0D)" for f in features)
 
 
-def unscorable(features=MODEL_FEATURES) -> Column:
+def unscorable_sql(features=MODEL_FEATURES) -> str:
     """True when a weighted feature is null or the station has unknown features."""
-    cond = F.col("n_unknown") > 0
-    for f in features:
-        if f != "intercept":
-            cond = cond | (F.col(f"w_{f}").isNotNull() & F.col(f).isNull())
-    return cond
+    terms = ["n_unknown > 0"] + [
+        f"(`w_{f}` IS NOT NULL AND `{f}` IS NULL)" for f in features if f != "intercept"
+    ]
+    return " OR ".join(terms)
 
 
 def probability(features=MODEL_FEATURES) -> Column:
-    """``1 / (1 + exp(-z))``, or null when the row cannot be scored."""
-    return F.when(unscorable(features), F.lit(None).cast("double")).otherwise(
-        F.lit(1.0) / (F.lit(1.0) + F.exp(-logit(features)))
+    """``1 / (1 + exp(-z))``, or null when the row cannot be scored.
+
+    Built as one SQL expression, so a wide feature set costs one parse on
+    the driver rather than hundreds of expression calls.
+    """
+    return F.expr(
+        f"CASE WHEN {unscorable_sql(features)} THEN CAST(NULL AS DOUBLE) "
+        f"ELSE 1.0D / (1.0D + exp(-({logit_sql(features)}))) END"
     )
 
 
