@@ -131,17 +131,34 @@ def with_open_spots(buckets: DataFrame) -> DataFrame:
 def chronological_position(readings: DataFrame) -> DataFrame:
     """Each station's readings with ``seq``: 1 + readings strictly earlier.
 
-    Readings at the same time share a ``seq`` (``rank``).  The window sorts
-    within a station; a station's readings are bounded by its minutes of
-    history, and the sort spills to disk when they do not fit in memory.
+    Readings at the same time share a ``seq``.  Readings are first counted
+    per (station, minute) with a partial aggregate, and the running count
+    runs over those distinct minutes, whose number per station is bounded by
+    the length of its history rather than by the volume of readings.  The
+    counts are joined back on (station, minute), so a station with a large
+    share of the readings is never held by one task.
     """
-    w = Window.partitionBy("station_id").orderBy("occupancydatetime")
-    return readings.withColumn("seq", F.rank().over(w).cast("long"))
+    per_minute = readings.groupBy("station_id", "occupancydatetime").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("station_id").orderBy("occupancydatetime").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    seqs = per_minute.select(
+        "station_id",
+        "occupancydatetime",
+        (F.lit(1) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).cast("long").alias("seq"),
+    )
+    return readings.join(seqs, ["station_id", "occupancydatetime"])
 
 
 def sort_chronological(readings: DataFrame) -> DataFrame:
-    """Order readings by station and time within partitions of the station."""
-    return readings.repartition("station_id").sortWithinPartitions("station_id", "occupancydatetime")
+    """Order readings by station and time, for writing in that order.
+
+    Range partitioning on (station, time) keeps each partition a contiguous
+    run of the order and splits a busy station over several partitions.
+    """
+    return readings.repartitionByRange("station_id", "occupancydatetime").sortWithinPartitions(
+        "station_id", "occupancydatetime"
+    )
 
 
 def attach_daily_weather(df: DataFrame, daily: DataFrame, time_col: str = "occupancydatetime") -> DataFrame:
