@@ -70,15 +70,22 @@ def grid_cell(lat, lng, edge) -> Column:
     )
 
 
-def neighbour_cells(lat, lng, edge) -> Column:
-    """The 27 cubes around a point's cube, as an array of structs (x, y, z)."""
-    edge = _edge(edge)
-    x, y, z = unit_vector(lat, lng)
-    cx, cy, cz = F.floor(x / edge), F.floor(y / edge), F.floor(z / edge)
-    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-    return F.array(
-        *[
-            F.struct((cx + dx).alias("x"), (cy + dy).alias("y"), (cz + dz).alias("z"))
-            for dx, dy, dz in offsets
-        ]
+NEIGHBOUR_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+
+
+def with_neighbour_cells(df, lat, lng, edge, out: str = "cell"):
+    """One row per input row and each of the 27 cubes around its point's cube.
+
+    The point's own cube is computed once per row, then the 27 constant
+    offsets are exploded and added, which keeps the generated code small.
+    """
+    offsets = F.array(
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in NEIGHBOUR_OFFSETS]
     )
+    tmp_cell, tmp_off = f"_{out}_own", f"_{out}_off"
+    exploded = df.withColumn(tmp_cell, grid_cell(lat, lng, edge)).withColumn(tmp_off, F.explode(offsets))
+    c, o = F.col(tmp_cell), F.col(tmp_off)
+    return exploded.withColumn(
+        out,
+        F.struct((c.x + o.dx).alias("x"), (c.y + o.dy).alias("y"), (c.z + o.dz).alias("z")),
+    ).drop(tmp_cell, tmp_off)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curbcast.config import MAX_BLOCKS, MILES_PER_BLOCK, PAGE_SIZE, SPHERE_RADIUS_MILES
-from curbcast.functions.geo import chord_for_distance, grid_cell, great_circle_distance, neighbour_cells
+from curbcast.functions.geo import chord_for_distance, grid_cell, great_circle_distance, with_neighbour_cells
 
 # Largest radius in the common case: searches ask for at most 10 blocks.
 BASE_RADIUS_MILES = MAX_BLOCKS * MILES_PER_BLOCK
@@ -93,9 +93,7 @@ def stations_within_radius(
         )
         .withColumn("level", _level_of_radius("q_radius", base_radius))
     )
-    probes = req.withColumn(
-        "cell", F.explode(neighbour_cells("q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius)))
-    )
+    probes = with_neighbour_cells(req, "q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius))
     used_levels = req.select("level").distinct()
     cells = (
         stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -136,40 +134,59 @@ def nearest_station(
     stations: DataFrame,
     checkpoint,
     base_radius: float = BASE_RADIUS_MILES,
+    growth: float = 16.0,
 ) -> DataFrame:
     """Nearest station at any distance for each distinct point (q_lat, q_lng).
 
-    Expanding grid search: unresolved points probe their 27 cubes at level 0;
-    a point is resolved once its nearest candidate is within the distance the
-    level guarantees to cover.  The rest move to the next, twice as coarse,
-    level.  Each level's unresolved set is cut from the lineage with
-    ``checkpoint`` (a callable that materialises a DataFrame) so the loop
-    plan stays small.  Ties go to the smaller (rounded distance, station_id).
+    Expanding grid search: unresolved points probe their 27 cubes, starting
+    with the cube edge of ``base_radius``.  A point is resolved once its
+    nearest candidate lies within the distance the level is guaranteed to
+    cover (every station that close is in the 27 cubes); the rest move to a
+    level whose edge is ``growth`` times larger.  The last level covers the
+    sphere.  Each level's results are materialised with ``checkpoint`` (a
+    callable writing to reliable storage), so the loop plan stays small and
+    each level costs two short jobs.  Ties go to the smaller (distance
+    rounded to 9 places, station_id).
     """
-    located = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "station_id", "latitude", "longitude"
+    # Stations are read at every level, so they are materialised once.
+    located = checkpoint(
+        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+            "station_id", "latitude", "longitude"
+        )
+    )
+    pending = checkpoint(
+        points.select("q_lat", "q_lng").where(F.col("q_lat").isNotNull() & F.col("q_lng").isNotNull()).distinct()
     )
-    pending = points.select("q_lat", "q_lng").where(F.col("q_lat").isNotNull() & F.col("q_lng").isNotNull()).distinct()
-    pending = checkpoint(pending)
+    edge = chord_for_distance(base_radius)
     resolved = []
-    for level in range(0, MAX_LEVEL + 1):
-        if pending.isEmpty():
-            break
-        edge = _level_edge(level, base_radius)
-        probes = pending.withColumn("cell", F.explode(neighbour_cells("q_lat", "q_lng", edge)))
+    while True:
+        last = edge >= 2.0
+        probes = with_neighbour_cells(pending, "q_lat", "q_lng", edge)
         cells = located.withColumn("cell", grid_cell("latitude", "longitude", edge))
         cand = probes.join(cells, "cell").withColumn(
             "dist", great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
         )
         best = cand.groupBy("q_lat", "q_lng").agg(
             F.min(F.struct(F.round("dist", 9).alias("rd"), "station_id", "dist")).alias("b")
-        ).select("q_lat", "q_lng", "b.station_id", "b.dist")
-        if level < MAX_LEVEL:
-            best = best.where(F.col("dist") <= F.lit(_guaranteed_radius(level, base_radius)))
-        best = checkpoint(best)
-        resolved.append(best)
-        pending = checkpoint(pending.join(best, ["q_lat", "q_lng"], "left_anti"))
-    out = None
-    for df in resolved:
-        out = df if out is None else out.unionByName(df)
+        )
+        reach = math.pi * SPHERE_RADIUS_MILES if last else 2.0 * SPHERE_RADIUS_MILES * math.asin(edge / (2.0 * (1 + 1e-9)))
+        level = checkpoint(
+            pending.join(best, ["q_lat", "q_lng"], "left").select(
+                "q_lat",
+                "q_lng",
+                F.col("b.station_id").alias("station_id"),
+                F.col("b.dist").alias("dist"),
+                (F.col("b.dist") <= F.lit(reach)).alias("resolved"),
+            )
+        )
+        resolved.append(level.where(F.col("resolved")).drop("resolved"))
+        if last:
+            break
+        pending = level.where(~F.coalesce(F.col("resolved"), F.lit(False))).select("q_lat", "q_lng")
+        if pending.isEmpty():
+            break
+        edge = min(edge * growth, 2.0 * (1 + 1e-9))
+    out = resolved[0]
+    for df in resolved[1:]:
+        out = out.unionByName(df)
     return out
