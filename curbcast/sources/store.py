@@ -38,16 +38,21 @@ def _conf(spark: SparkSession, key: str):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, set only if it is unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+    """The shared folder for intermediate results, read from the session.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    cluster names one; only when none is set, a folder under
+    ``spark.sql.warehouse.dir``.  Nothing is changed in the session.
+    """
     configured = _conf(spark, "spark.checkpoint.dir")
+    if not configured:
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            configured = None
     if not configured:
         configured = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    return configured.rstrip("/")
 
 
 def store_root(spark: SparkSession) -> str:
@@ -79,7 +84,7 @@ def checkpointer(spark: SparkSession):
     local checkpoint would not), but it writes columnar files that are read
     back vectorised instead of serialised row objects.
     """
-    root = checkpoint_root(spark).rstrip("/") + "/curbcast-materialized-" + uuid.uuid4().hex[:12]
+    root = checkpoint_root(spark) + "/curbcast-materialized-" + uuid.uuid4().hex[:12]
     counter = [0]
 
     def materialise(df: DataFrame) -> DataFrame:
