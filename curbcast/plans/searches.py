@@ -67,7 +67,7 @@ def radius_filter_default(
 
 def stations_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby stations of each search that have a model in the store."""
-    return common.stations_with_model(spark, data_dir)
+    return common.stations_with_model(spark, data_dir).select("request_id", "station_id", "dist")
 
 
 def rank_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
