@@ -83,3 +83,28 @@ def test_publish_merges_and_is_rerunnable(spark):
     published = {tuple(r) for r in first}
     assert kept <= published
     assert {r.station_id for r in first} == trained | {r.station_id for r in old.collect()}
+
+
+def test_forecast_with_trained_models_is_the_forecast_with_new_weights(spark):
+    from curbcast.plans import forecast
+
+    d = os.path.join(data_root(), "sf0.01")
+    got = models.forecast_with_trained_models(spark, d)
+    weights = models.fit_station_models(spark, d).toPandas()
+    ref = forecast.forecast_availability(spark, d, models=spark.createDataFrame(weights))
+    cols = got.columns
+    a = sorted(tuple(r) for r in got.select(*cols).collect())
+    b = sorted(tuple(r) for r in ref.select(*cols).collect())
+    assert len(a) == len(b) and len(a) > 0
+    for ra, rb in zip(a, b):
+        assert ra[:6] == rb[:6]
+        assert (ra[6] is None and rb[6] is None) or ra[6] == pytest.approx(rb[6], abs=1e-6)
+    per = got.groupBy("request_id", "station_id", "station_rank").count().collect()
+    assert all(r["count"] == 120 for r in per)
+    ranks = {}
+    for r in per:
+        ranks.setdefault(r.request_id, []).append(r.station_rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+    assert {r.station_id for r in per} <= set(weights["station_id"])
+    probs = [r.probability for r in got.select("probability").collect() if r.probability is not None]
+    assert all(0.0 <= p <= 1.0 for p in probs)
