@@ -29,3 +29,10 @@ SELECT feature, count(DISTINCT station_id) AS n_stations, avg(weight) AS mean_we
        min(weight) AS min_weight, max(weight) AS max_weight, avg((weight > 0)::DOUBLE) AS share_positive
 FROM weights GROUP BY feature
 """
+
+FORECAST_ACCURACY_BY_SLOT_SQL = with_ctes(VALID, BUCKETS, DAILY, HISTORY, TRAINING, WEIGHTS, _SCORED) + f"""
+SELECT strftime(occupancydatetime, '%H:%M') AS slot_label, {_QUALITY}
+FROM scored
+WHERE year = 2023 AND hour(occupancydatetime) * 60 + minute(occupancydatetime) BETWEEN 480 AND 1075
+GROUP BY 1
+"""
