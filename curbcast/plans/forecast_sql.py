@@ -50,12 +50,12 @@ FROM forecast GROUP BY request_id, slot_label
 FORECAST_BEST_STATION_PER_SLOT_SQL = with_ctes(*_ALL, FORECAST) + """
 SELECT request_id, slot_label, station_id, station_rank, probability FROM forecast
 WHERE probability IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY request_id, slot_label ORDER BY probability DESC, station_rank) = 1
+QUALIFY row_number() OVER (PARTITION BY request_id, slot_label ORDER BY round(probability, 12) DESC, station_rank) = 1
 """
 
 FORECAST_ARRIVAL_RANKING_SQL = with_ctes(*_ALL, FORECAST) + """
 SELECT f.request_id, f.station_id,
-       CAST(row_number() OVER (PARTITION BY f.request_id ORDER BY f.probability DESC, f.station_rank) AS INTEGER) AS arrival_rank,
+       CAST(row_number() OVER (PARTITION BY f.request_id ORDER BY round(f.probability, 12) DESC, f.station_rank) AS INTEGER) AS arrival_rank,
        f.station_rank, f.probability
 FROM forecast f JOIN search_requests r ON r.request_id = f.request_id AND f.slot_label = r.arrival_time
 WHERE f.probability IS NOT NULL
@@ -64,8 +64,9 @@ WHERE f.probability IS NOT NULL
 FORECAST_DAILY_OUTLOOK_SQL = with_ctes(*_ALL, FORECAST) + """
 SELECT request_id, station_id, station_rank,
        CAST(count(*) FILTER (WHERE probability > 0.5) AS INTEGER) AS likely_slots,
-       arg_max(slot_label, struct_pack(p := probability, neg := -epoch(slot)))
+       arg_max(slot_label, struct_pack(p := round(probability, 12), neg := -epoch(slot)))
          FILTER (WHERE probability IS NOT NULL) AS best_slot_label,
-       max(probability) AS max_probability
+       arg_max(probability, struct_pack(p := round(probability, 12), neg := -epoch(slot)))
+         FILTER (WHERE probability IS NOT NULL) AS max_probability
 FROM forecast GROUP BY request_id, station_id, station_rank
 """
