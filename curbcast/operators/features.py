@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.config import HARMONIC_PLAN, HARMONICS, SLOT_FIRST_MINUTE, SLOT_MINUTES, SLOTS_PER_DAY, WEATHER_MEASURES
 from curbcast.functions.calendar import calendar_parts, day_slots, harmonic_features, slot_label
+from curbcast.operators.readings import with_open_spots
 
 
 def with_calendar_parts(df: DataFrame, ts: str = "occupancydatetime", include_year: bool = True) -> DataFrame:
@@ -31,15 +32,15 @@ def training_rows(history: DataFrame) -> DataFrame:
     (paid below capacity).  Weather nulls are kept.
     """
     feats = harmonic_features("occupancydatetime")
-    return history.select(
+    return with_open_spots(history).select(
         "station_id",
         "occupancydatetime",
         F.year("occupancydatetime").alias("year"),
         *[c.alias(n) for n, c in feats.items()],
         *WEATHER_MEASURES,
         F.col("parkingspacecount").alias("space_count"),
-        (F.col("parkingspacecount") - F.col("paidoccupancy")).alias("open_spots"),
-        (F.col("paidoccupancy") < F.col("parkingspacecount")).alias("available"),
+        "open_spots",
+        "available",
     )
 
 
@@ -52,6 +53,3 @@ def slot_grid(dates: DataFrame, date_col: str = "target_date",
     ).select(date_col, F.col("slot_index").cast("int"), "slot", slot_label("slot").alias("slot_label"))
 
 
-def slot_features(grid: DataFrame) -> DataFrame:
-    """Harmonics of each slot, as the model saw them in training."""
-    return with_harmonics(grid, "slot")

@@ -47,14 +47,6 @@ def _level_edge_col(level, base_radius: float = BASE_RADIUS_MILES):
     return F.lit(chord_for_distance(base_radius)) * F.pow(F.lit(2.0), level)
 
 
-def _guaranteed_radius(level: int, base_radius: float = BASE_RADIUS_MILES) -> float:
-    """Largest distance whose chord fits in one cube edge at ``level``."""
-    edge = _level_edge(level, base_radius) / (1 + 1e-9)
-    if edge >= 2.0:
-        return math.pi * SPHERE_RADIUS_MILES
-    return 2.0 * SPHERE_RADIUS_MILES * math.asin(edge / 2.0)
-
-
 def _level_of_radius(radius, base_radius: float = BASE_RADIUS_MILES):
     """Grid level whose cube edge covers a radius: 0 up to the base radius."""
     ratio = F.greatest(F.col(radius) / F.lit(base_radius), F.lit(1.0))
