@@ -79,3 +79,15 @@ def test_nearest_equals_brute_force(spark):
     )
     want = {(r.q_lat, r.q_lng): r.b.station_id for r in brute}
     assert got == want
+
+
+def test_zero_and_negative_radius(spark):
+    stations = spark.createDataFrame(
+        [(1, 47.6205, -122.3493), (2, 47.6206, -122.3493)], "station_id long, latitude double, longitude double"
+    )
+    requests = spark.createDataFrame(
+        [(10, 47.6205, -122.3493, 0.0), (11, 47.6205, -122.3493, -0.07)],
+        "request_id long, latitude double, longitude double, radius double",
+    )
+    got = sorted(tuple(r) for r in search.stations_within_radius(requests, stations).select("request_id", "station_id", "dist").collect())
+    assert got == [(10, 1, 0.0)]
