@@ -32,7 +32,7 @@ from curbcast.sources.store import checkpointer
 
 COUNTER_BITS = 20
 PARTS = 64
-BITMAP_BITS = 1024
+LEAST_BITS = 1024
 SMALL_BUCKET = 400
 BLOCK_SHINGLES = 1_000_000
 
@@ -87,9 +87,10 @@ def _signatures(docs: DataFrame, words: int, percent: int, ranks: np.ndarray) ->
             sizes, prints = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)
             bitmaps, rare = [], []
             for row, shingles in _document_shingles(batch.column("text"), words):
-                size = sizes[row] = len(shingles)
+                sizes[row] = size = len(shingles)
                 prints[:, row] = mix(shingles, 0xA0761D6478BD642F).sum(), mix(shingles, 0xE7037ED1A0B428DB).sum()
-                bits = np.bincount((shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS)
+                width = max(LEAST_BITS, 1 << size.bit_length())
+                bits = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
                 bitmaps.append(np.packbits(bits & 1).tobytes())
                 order = np.argsort(ranks[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], kind="stable")
                 least = size - (percent * size + 99) // 100 + 1 if size else 0
@@ -125,6 +126,16 @@ def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
             return labels
 
 
+def _folded(bitmap: bytes, width: int) -> np.ndarray:
+    """A parity bitmap brought down to ``width`` bits."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width // 64))
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    width = 8 * min(len(a), len(b))
+    return int(np.bitwise_count(_folded(a, width) ^ _folded(b, width)).sum())
+
+
 def _possible_links(percent: int):
     """Links of sets in small buckets that their sizes and bitmaps allow, as few as keep them together."""
 
@@ -133,16 +144,20 @@ def _possible_links(percent: int):
             keys = table.column("shingle").to_numpy()
             sets = table.column("set_id").to_numpy()
             sizes = table.column("n_shingles").to_numpy()
-            bitmaps = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(keys), -1)
+            whole = table.column("bitmap").to_pylist()
+            bitmaps = np.stack([_folded(bitmap, LEAST_BITS) for bitmap in whole])
             names, nodes = np.unique(sets, return_inverse=True)
             pairs = []
             step, left = 1, np.arange(len(keys) - 1)
             while len(left):
                 left = left[left + step < len(keys)]
                 left = left[keys[left] == keys[left + step]]
+                most = (100 - percent) * (sizes[left] + sizes[left + step]) // (100 + percent)
                 differ = np.bitwise_count(bitmaps[left] ^ bitmaps[left + step]).sum(axis=1, dtype=np.int64)
-                total = sizes[left] + sizes[left + step]
-                near = left[(100 + percent) * differ <= (100 - percent) * total]
+                close = (np.maximum(differ, np.abs(sizes[left] - sizes[left + step])) <= most)
+                for k in np.flatnonzero(close & (most > LEAST_BITS // 16)).tolist():
+                    close[k] = _least_difference(whole[left[k]], whole[left[k] + step]) <= most[k]
+                near = left[close]
                 pairs.append((nodes[near], nodes[near + step]))
                 step += 1
             if pairs:
