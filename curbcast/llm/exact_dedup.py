@@ -28,7 +28,8 @@ def _merged_texts(texts: DataFrame, salts: int) -> DataFrame:
         .groupBy("text_digest", "salt", "text")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
-    groups = salted.groupBy("text_digest", "text").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    # a digest has a row per salt and text at most; dealt by digest, all that follows needs no other shuffle
+    groups = salted.repartition("text_digest").groupBy("text_digest", "text").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     groups = groups.groupBy("text_digest").agg(F.collect_list(F.struct("keep_id", "group_size", "text")).alias("found"))
     own = "transform(found, g -> struct(g.keep_id, g.group_size, if(size(found) > 1, g.text, null) as own_text))"
     return groups.select("text_digest", F.explode(F.expr(own)).alias("g")).select("text_digest", "g.*")
