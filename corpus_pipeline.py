@@ -16,7 +16,7 @@ from curbcast.llm.mixing import source_mix
 from curbcast.llm.ngram_join import drop_similar
 from curbcast.sources.store import checkpointer
 
-LEAST_LANGUAGE_SCORE = 0.3
+LEAST_LANGUAGE_SCORE = 0.1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

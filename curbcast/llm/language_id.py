@@ -25,6 +25,7 @@ SAMPLE_PER_LANGUAGE = 500
 MOST_LANGUAGES = 200
 LANDMARKS = 400
 RIDGE = 1e-2
+FIT_ROWS = 64
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -76,14 +77,14 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridg
             seen |= _presence(data, offsets, everything, 1 << GRAM_BITS).any(axis=0)
     columns = np.where(seen, np.cumsum(seen) - 1, -1).astype(np.int64)
     width = int(seen.sum())
-    parts = [
-        _presence(data, offsets, columns, width).astype(np.float32)
-        for _, _, data, offsets in text_slices(pa.array(texts), most_rows=512)
-    ]
-    present = np.concatenate(parts)
-    present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-    marks = present[chosen]
-    cross = (present @ marks.T).astype(np.float64)
+
+    def normed(texts: list[str]) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_slices(pa.array(texts), most_rows=FIT_ROWS):
+            present = _presence(data, offsets, columns, width).astype(np.float32)
+            yield present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+
+    marks = np.concatenate(list(normed([texts[i] for i in chosen])))
+    cross = np.concatenate([present @ marks.T for present in normed(texts)]).astype(np.float64)
     right = np.array([[name == language for name in names] for language in languages], np.float64)
     system = cross.T @ cross + ridge * len(texts) / len(chosen) * cross[chosen] + 1e-6 * np.eye(len(chosen))
     return LanguageModel(names, columns, (marks.T @ np.linalg.solve(system, cross.T @ right)).astype(np.float32))

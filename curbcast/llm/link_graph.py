@@ -21,6 +21,7 @@ DAMPING = 0.85
 TOLERANCE = 0.01
 STEPS_PER_SAVE = 4
 MOST_DISTRUST = 0.5
+SHARES = 64
 
 #: Site rules: (host with its subdomains, start of the path, verdict).
 SITE_RULES = (
@@ -42,28 +43,26 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
-def with_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``rule`` and ``rule_verdict``, those of the longest rule that fits.
+def fitting_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rules for each of the distinct ``hosts``, longest first, as ``rules``.
 
-    ``pages`` has ``host`` and ``path``; ``rules`` has ``rule_host``, ``rule_path``
-    and ``rule_verdict``.  A rule fits its host and the subdomains where the path
-    starts with its path.  Rules are looked up once per host.
+    ``rules`` has ``rule_host``, ``rule_path`` and ``rule_verdict``.  A rule is for its
+    host and all subdomains.  Hosts without rules are left out.
     """
     domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 1000), '.'))")
-    hosts = pages.select("host").distinct().withColumn("rule_host", F.explode(domains)).join(rules, "rule_host")
     rule = F.struct(
         (-F.length("rule_host") - F.length("rule_path")).alias("order"),
         F.concat("rule_host", "rule_path").alias("rule"),
         "rule_path",
         "rule_verdict",
     )
-    fitting = hosts.groupBy("host").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
-    found = F.expr("get(filter(rules, r -> startswith(path, r.rule_path)), 0)")
-    return (
-        pages.join(fitting, "host", "left")
-        .withColumn("found", found)
-        .select(*pages.columns, F.col("found.rule").alias("rule"), F.col("found.rule_verdict").alias("rule_verdict"))
-    )
+    fitting = hosts.withColumn("rule_host", F.explode(domains)).join(rules, "rule_host")
+    return fitting.groupBy("host").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+
+
+def longest_rule() -> Column:
+    """The longest rule in ``rules`` whose path starts the page's ``path``; null if none."""
+    return F.expr("get(filter(rules, r -> startswith(path, r.rule_path)), 0)")
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
 
     ``links`` as from :func:`page_links`; ``seeds`` has ``host``, ``trust`` and
     ``distrust``, at least 0, once per host.  Returns ``host``, ``trust`` and
-    ``distrust`` for every host that a seed reaches, each adding up to at most 1.
+    ``distrust`` for every host that a seed reaches, as shares of what all seeds give.
 
     What seeds give is passed on step by step.  After ``n`` steps at most
     ``damping ** n`` of it is still on its way, so the steps follow from ``tolerance``.
@@ -101,10 +100,10 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     ways = ways.union(links.select(F.lit("distrust"), "to_host", "from_host", "links"))
     leaving = ways.groupBy("kind", "host").agg(F.sum("links").alias("leaving"))
     ways = save(ways.join(leaving, ["kind", "host"]).select("kind", "host", "next", (damping * F.col("links") / F.col("leaving")).alias("part")))
-    total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
+    total = seeds.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 1
     given = F.array(
-        F.struct(F.lit("trust").alias("kind"), (F.col("trust") / (total["t"] or 1)).alias("score")),
-        F.struct(F.lit("distrust").alias("kind"), (F.col("distrust") / (total["d"] or 1)).alias("score")),
+        F.struct(F.lit("trust").alias("kind"), (F.col("trust") / total).alias("score")),
+        F.struct(F.lit("distrust").alias("kind"), (F.col("distrust") / total).alias("score")),
     )
     moving = seeds.select("host", F.explode(given).alias("g")).select("g.kind", "host", "g.score").where("score > 0")
     reached = moving = save(moving)
@@ -131,14 +130,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, most_distrust: float = MOST_D
     are allowed, and so are pages without a host.  Returns ``page_id``, ``host``,
     ``path``, ``rule`` (null if none), ``verdict``, ``trust`` and ``distrust``.
     """
-    judged = with_rules(pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")), rules)
-    seeds = judged.where("host != ''").groupBy("host").agg(
-        F.count_if(F.col("rule_verdict") == "allow").alias("trust"), F.count_if(F.col("rule_verdict") == "block").alias("distrust")
-    )
-    scores = propagate(page_links(pages.select(url_host(F.col("url")).alias("host"), "html")), seeds.where("trust + distrust > 0"))
+    addresses = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    fitting = fitting_rules(addresses.select("host").distinct(), rules)
+    # pages of one host are counted in shares, as it may have a large part of all
+    ruled = addresses.join(fitting, "host").select("host", longest_rule()["rule_verdict"].alias("kind"), F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).alias("share"))
+    counts = F.count_if(F.col("kind") == "allow").alias("trust"), F.count_if(F.col("kind") == "block").alias("distrust")
+    seeds = ruled.repartition("host", "share").groupBy("host", "share").agg(*counts)
+    seeds = seeds.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+    links = page_links(pages.select(url_host(F.col("url")).alias("host"), "html"))
+    scores = propagate(links, seeds.where("host != '' and trust + distrust > 0"))
     distrusted = F.coalesce(F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust")), F.lit(False))
-    verdict = F.coalesce("rule_verdict", F.when(distrusted, "block").otherwise("allow"))
-    return judged.join(scores, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+    known = fitting.join(scores.withColumn("by_links", F.when(distrusted, "block").otherwise("allow")), "host", "full")
+    judged = addresses.join(known, "host", "left").withColumn("found", longest_rule())
+    verdict = F.coalesce("found.rule_verdict", "by_links", F.lit("allow")).alias("verdict")
+    return judged.select("page_id", "host", "path", "found.rule", verdict, "trust", "distrust")
 
 
 def judged_pages(spark, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def test_link_graph_matches_matrix_powers(spark):
         given = np.zeros(9)
         for host, *score in seeds:
             given[hosts.index(host)] = score[side]
-        expected = 0.15 * np.linalg.solve(np.eye(9) - 0.85 * steps.T, given / given.sum())
+        expected = 0.15 * np.linalg.solve(np.eye(9) - 0.85 * steps.T, given / 7)
         assert np.allclose([found.get(h, (0, 0))[side] for h in hosts], expected, atol=1e-3)
 
 
