@@ -65,9 +65,13 @@ def score(rows: DataFrame, weights: DataFrame, features=MODEL_FEATURES) -> DataF
     size is small and otherwise shuffles them, with skewed stations split.
     Rows of stations without weights are dropped.
     """
+    return with_probability(rows.join(weights, "station_id"), features)
+
+
+def with_probability(rows: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+    """Turn the weights that rows carry into their probability."""
     wcols = [f"w_{f}" for f in features] + ["n_unknown"]
-    joined = rows.join(weights, "station_id", "inner")
-    return joined.withColumn("probability", probability(features)).drop(*wcols)
+    return rows.withColumn("probability", probability(features)).drop(*wcols)
 
 
 def quality(scored: DataFrame, keys: list[str]) -> DataFrame:

@@ -85,14 +85,15 @@ def stations_within_radius(
         )
         .withColumn("level", _level_of_radius("q_radius", base_radius))
     )
-    probes = with_neighbour_cells(req, "q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius))
+    probes = req.withColumn("cell", grid_cell("q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius)))
     used_levels = req.select("level").distinct()
     cells = (
         stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
         .join(F.broadcast(used_levels), "level", "left_semi")
-        .withColumn("cell", grid_cell("latitude", "longitude", _level_edge_col(F.col("level"), base_radius)))
     )
+    # there are far fewer stations than searches, so the stations are copied to the cells around them
+    cells = with_neighbour_cells(cells, "latitude", "longitude", _level_edge_col(F.col("level"), base_radius))
     joined = probes.join(cells, ["level", "cell"])
     dist = great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.config import HISTORY_FIRST_YEAR, HISTORY_LAST_YEAR
@@ -169,3 +169,26 @@ def missing_station_years(
         "station_id", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     )
     return wanted.join(found, ["station_id", "year"], "left_anti")
+
+
+def capacity_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a station's reported capacity, with the times before and after.
+
+    ``is_new`` tells a real change from the return after a passing 0.  Readings are
+    reduced to one per station and minute first, so a busy station's window is no
+    longer than its history.
+    """
+    valid = readings.valid_readings(tables.occupancy_readings(spark, data_dir))
+    times = valid.groupBy("station_id", "occupancydatetime").agg(F.max("parkingspacecount").alias("capacity_after"))
+    by_time = Window.partitionBy("station_id").orderBy("occupancydatetime")
+    positive = F.when(F.col("capacity_after") > 0, F.col("capacity_after"))
+    last_positive = F.last(positive, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    steps = times.select(
+        "station_id",
+        F.col("occupancydatetime").alias("changed_at"),
+        F.lag("occupancydatetime").over(by_time).alias("previous_at"),
+        F.lag("capacity_after").over(by_time).alias("capacity_before"),
+        "capacity_after",
+        F.coalesce(positive != last_positive, F.lit(False)).alias("is_new"),
+    )
+    return steps.where("capacity_before != capacity_after")

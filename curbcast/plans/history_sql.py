@@ -84,3 +84,14 @@ WHERE NOT EXISTS (
   SELECT 1 FROM occupancy_readings o
   WHERE o.sourceelementkey = c.station_id AND year(o.occupancydatetime) = y.range)
 """
+
+CAPACITY_CHANGE_EVENTS_SQL = with_ctes(VALID) + """,
+t AS (SELECT station_id, occupancydatetime AS ts, max(parkingspacecount) AS cap FROM valid GROUP BY ALL),
+s AS (SELECT *, lag(ts) OVER w AS before_ts, lag(cap) OVER w AS before_cap,
+        last_value(CASE WHEN cap > 0 THEN cap END IGNORE NULLS)
+          OVER (PARTITION BY station_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+      FROM t WINDOW w AS (PARTITION BY station_id ORDER BY ts))
+SELECT station_id, ts AS changed_at, before_ts AS previous_at, before_cap AS capacity_before, cap AS capacity_after,
+       coalesce(cap > 0 AND cap <> known, false) AS is_new
+FROM s WHERE before_cap <> cap
+"""

@@ -241,3 +241,16 @@ def attach_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = features.slot_grid(req).select("target_date", "slot")
     pairs = ranked.join(req, "request_id").join(limits, "station_id")
     return pairs.join(grid, "target_date").select("request_id", "station_id", "slot", "parkingspacecount")
+
+
+def station_search_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 0.01 degree cell of destinations: searches, and the share that found no station with a model."""
+    searches = tables.search_requests(spark, data_dir).where("latitude is not null and longitude is not null")
+    without = requests_without_results(spark, data_dir).select("request_id", "reason").dropDuplicates(["request_id"])
+    cells = [F.floor(F.col(c) * 100).cast("int").alias(name) for c, name in (("latitude", "lat_cell"), ("longitude", "lng_cell"))]
+    found = searches.select("request_id", *cells).join(without, "request_id", "left").groupBy("lat_cell", "lng_cell").agg(
+        F.count("*").alias("n_searches"),
+        F.count_if(F.col("reason") == "no_station_in_radius").alias("n_no_station"),
+        F.count_if(F.col("reason") == "no_model").alias("n_no_model"),
+    )
+    return found.withColumn("share_without", (F.col("n_no_station") + F.col("n_no_model")) / F.col("n_searches"))

@@ -7,33 +7,22 @@ from pyspark.sql import functions as F
 
 from curbcast.operators import readings
 from curbcast.sources import store, tables
-from curbcast.streaming.common import input_stream, merge_partitions, run_until_caught_up, shard_of
+from curbcast.streaming.common import input_stream, run_until_caught_up, store_batch
 
 
-def _bucket_combine(df: DataFrame) -> DataFrame:
-    g = df.groupBy("station_id", "bucket_start").agg(
+def merged_buckets(buckets: DataFrame) -> DataFrame:
+    """One row per station and bucket: the least paid vehicles, the largest capacity."""
+    return buckets.groupBy("station_id", "bucket_start").agg(
         F.min("paidoccupancy").alias("paidoccupancy"), F.max("parkingspacecount").alias("parkingspacecount")
     )
-    return g.withColumns({"month": F.trunc(F.to_date("bucket_start"), "month"), "shard": shard_of()})
-
-
-def bucket_batch(batch: DataFrame) -> DataFrame:
-    """5-minute buckets (minimum paid, maximum capacity) of one micro-batch."""
-    valid = readings.valid_readings(batch)
-    b = readings.resample(valid, "5 minutes", "min", label="bucket_start")
-    return b.withColumns({"month": F.trunc(F.to_date("bucket_start"), "month"), "shard": shard_of()})
 
 
 def update_buckets(location: str):
-    """A ``foreachBatch`` handler folding a batch into the stored bucket table.
-
-    Minimum and maximum are idempotent, so late readings simply lower or
-    raise a stored bucket, and a replayed batch changes nothing.
-    """
+    """A ``foreachBatch`` handler that stores the 5-minute buckets of each batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_partitions(spark, bucket_batch(batch), location, ["month", "shard"], _bucket_combine)
+        buckets = readings.resample(readings.valid_readings(batch), "5 minutes", "min", label="bucket_start")
+        store_batch(buckets, location, batch_id)
 
     return handle
 
@@ -43,28 +32,20 @@ def stream_occupancy_buckets(spark: SparkSession, data_dir: str, max_files_per_t
     location = store.table_location(spark, data_dir, "live_buckets")
     stream = input_stream(spark, data_dir, tables.OCCUPANCY_READINGS, max_files_per_trigger)
     run_until_caught_up(stream, update_buckets(location), location + "_checkpoint")
-    return spark.read.parquet(location).select("station_id", "bucket_start", "paidoccupancy", "parkingspacecount")
+    return merged_buckets(spark.read.parquet(location))
 
 
-def _latest_combine(df: DataFrame) -> DataFrame:
+def latest_readings(rows: DataFrame) -> DataFrame:
+    """Each station's latest reading; of several at one time, that with more paid vehicles, then more capacity."""
     best = F.max(F.struct("occupancydatetime", "paidoccupancy", "parkingspacecount")).alias("b")
-    g = df.groupBy("station_id").agg(best)
-    return g.select("station_id", "b.occupancydatetime", "b.paidoccupancy", "b.parkingspacecount").withColumn(
-        "shard", shard_of()
-    )
+    return rows.groupBy("station_id").agg(best).select("station_id", "b.*")
 
 
 def update_latest(location: str):
-    """A ``foreachBatch`` handler that upserts each station's latest reading.
-
-    A reading replaces the stored one only when it is later, or at the same
-    time with more paid vehicles, then more capacity; no station regresses.
-    """
+    """A ``foreachBatch`` handler that stores the latest reading of each station in a batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = _latest_combine(readings.valid_readings(batch))
-        merge_partitions(spark, updates, location, ["shard"], _latest_combine)
+        store_batch(latest_readings(readings.valid_readings(batch)), location, batch_id)
 
     return handle
 
@@ -74,11 +55,5 @@ def stream_station_latest_reading(spark: SparkSession, data_dir: str, max_files_
     location = store.table_location(spark, data_dir, "live_station_status")
     stream = input_stream(spark, data_dir, tables.OCCUPANCY_READINGS, max_files_per_trigger)
     run_until_caught_up(stream, update_latest(location), location + "_checkpoint")
-    s = spark.read.parquet(location)
-    return s.select(
-        "station_id",
-        "occupancydatetime",
-        "paidoccupancy",
-        "parkingspacecount",
-        (F.col("parkingspacecount") - F.col("paidoccupancy")).alias("open_spots"),
-    )
+    open_spots = (F.col("parkingspacecount") - F.col("paidoccupancy")).alias("open_spots")
+    return latest_readings(spark.read.parquet(location)).select("*", open_spots)
