@@ -2,8 +2,8 @@
 
 Stored tables live under one root folder that every executor can reach.
 The root comes from the session: ``curbcast.store.dir`` when set, else the
-cluster's ``spark.checkpoint.dir``.  Only when neither is set does the job
-choose one itself, under ``spark.sql.warehouse.dir``.  Tables of different
+cluster's checkpoint folder.  Only in a local session without either does the
+job choose one itself, under ``spark.sql.warehouse.dir``.  Tables of different
 input datasets, and of different library versions, go to separate
 sub-folders, so a stream never resumes from state an older version wrote.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
 import uuid
 
@@ -40,9 +41,10 @@ def _conf(spark: SparkSession, key: str):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate results, read from the session.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    cluster names one; only when none is set, a folder under
-    ``spark.sql.warehouse.dir``.  Nothing is changed in the session.
+    ``spark.checkpoint.dir``, or the context's checkpoint folder.  Only when none is
+    set, a folder under ``spark.sql.warehouse.dir``, and that only where driver and
+    executors are one process: elsewhere it could be a disk of the driver's own.
+    Nothing is changed in the session.
     """
     configured = _conf(spark, "spark.checkpoint.dir")
     if not configured:
@@ -51,15 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", _conf(spark, "spark.master") or ""):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return configured.rstrip("/")
 
 
 def store_root(spark: SparkSession) -> str:
-    root = _conf(spark, STORE_CONF) or _conf(spark, "spark.checkpoint.dir")
-    if not root:
-        root = _conf(spark, "spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """The folder for stored tables: ``curbcast.store.dir``, else as for intermediate results."""
+    return (_conf(spark, STORE_CONF) or checkpoint_root(spark)).rstrip("/")
 
 
 def dataset_key(data_dir: str) -> str:
