@@ -53,26 +53,26 @@ def pareto_mix(docs: DataFrame, targets: DataFrame, seed: int = 7) -> DataFrame:
     Each source's ranks are first summed in bins; a task sorts single bins, never
     a source.
     """
-    names = [c for c in docs.columns if c != "source"]
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) * F.lit(2.0**-53)
-    known = targets.select(F.col("source").alias("to"), F.try_divide("target", "source_size").alias("mean"), "target", "source_size")
-    rows = docs.join(known, F.col("source").eqNullSafe(F.col("to")), "left").drop("to")
-    rows = rows.withColumn("whole", F.coalesce(F.floor("mean"), F.lit(0))).withColumn("part", F.col("mean") - F.col("whole"))
+    key = F.coalesce("source", F.lit("")).alias("source_name"), F.col("source").isNull().alias("no_source")
     preference = F.coalesce("preference", F.lit(1.0)) if "preference" in docs.columns else F.lit(1.0)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) * F.lit(2.0**-53)
     # the odds of the source's share are common to its documents, so they don't change the order
     odds = uniform / (1 - uniform) / preference
-    rows = rows.withColumn("rank", odds / (1 + odds)).withColumn("bin", F.floor(F.col("rank") * BINS))
-    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
-    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select(
-        F.col("source").alias("to"), F.col("bin").alias("to_bin"), F.coalesce(F.sum("bin_size").over(earlier), F.lit(0)).alias("before_bin")
-    )
-    rows = rows.join(bins, F.col("source").eqNullSafe(F.col("to")) & (F.col("bin") == F.col("to_bin")))
-    within = Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    rows = docs.select("*", *key, (odds / (1 + odds)).alias("rank")).withColumn("bin", F.floor(F.col("rank") * BINS))
+
+    source, place = ["source_name", "no_source"], ["source_name", "no_source", "bin"]
+    earlier = Window.partitionBy(*source).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = rows.groupBy(*place).agg(F.sum("size").alias("bin_size"))
+    bins = bins.select(*place, F.coalesce(F.sum("bin_size").over(earlier), F.lit(0)).alias("before_bin"))
+    mean = F.try_divide("target", "source_size")
+    known = targets.select(*key, "target", "source_size", mean.alias("mean"), F.coalesce(F.floor(mean), F.lit(0)).alias("whole"))
+    # documents move once, by source and bin, which spreads a large source
+    rows = rows.join(bins.join(known, source, "left"), place)
+    within = Window.partitionBy(*place).orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("before_bin") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
-    extra = (F.col("part") > 0) & (middle <= F.col("target") - F.col("whole") * F.col("source_size"))
+    extra = (F.col("mean") > F.col("whole")) & (middle <= F.col("target") - F.col("whole") * F.col("source_size"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.when(extra, 1).otherwise(0)).otherwise(0)
-    return rows.select(*names, "source", "source_size", "target", copies.cast("long").alias("copies"))
+    return rows.select(*docs.columns, "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def source_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, most_copies: float = 2.0) -> DataFrame:
