@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from curbcast.config import MODEL_FEATURES
 
+# A busy station's rows are spread over this many join keys.
+SHARES = 32
+
 
 def wide_weights(models: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     """One row per station: ``w_<feature>`` (null when absent) and ``n_unknown``.
@@ -57,15 +60,21 @@ def probability(features=MODEL_FEATURES) -> Column:
     )
 
 
-def score(rows: DataFrame, weights: DataFrame, features=MODEL_FEATURES) -> DataFrame:
-    """Attach each row's station weights and its probability of a free space.
+def with_weights(rows: DataFrame, weights: DataFrame, spread_by: str) -> DataFrame:
+    """Join each row to its station's weights, dropping rows of stations without any.
 
-    ``weights`` is the output of :func:`wide_weights`.  The join is on the
-    station key; the optimizer broadcasts the weights when their measured
-    size is small and otherwise shuffles them, with skewed stations split.
-    Rows of stations without weights are dropped.
+    ``weights`` is the output of :func:`wide_weights`.  A station may hold a large
+    share of all rows, so its rows are dealt into ``SHARES`` by the column
+    ``spread_by``, and its one row of weights is copied to each share.
     """
-    return with_probability(rows.join(weights, "station_id"), features)
+    shares = weights.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    dealt = rows.withColumn("_share", F.pmod(F.hash(spread_by), F.lit(SHARES)))
+    return dealt.join(shares, ["station_id", "_share"]).drop("_share")
+
+
+def score(rows: DataFrame, weights: DataFrame, features=MODEL_FEATURES, spread_by: str = "occupancydatetime") -> DataFrame:
+    """Attach each row's probability of a free space by its station's weights."""
+    return with_probability(with_weights(rows, weights, spread_by), features)
 
 
 def with_probability(rows: DataFrame, features=MODEL_FEATURES) -> DataFrame:

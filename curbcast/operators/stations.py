@@ -59,6 +59,16 @@ def duplicate_record_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def distance_from_first_record(records: DataFrame) -> DataFrame:
+    """Each record's distance in miles from the first one in file order.
+
+    Null where the record or the first one lacks a coordinate.
+    """
+    first = records.agg(F.min(F.struct("objectid", "shape_lat", "shape_lng"))).scalar()
+    dist = great_circle_distance(first["shape_lat"], first["shape_lng"], "shape_lat", "shape_lng")
+    return records.select("objectid", dist.alias("dist"))
+
+
 def catalog_mismatches(readings: DataFrame, records: DataFrame, limits: DataFrame) -> DataFrame:
     """Station keys present in one source and missing from another."""
     reading_keys = readings.select(F.col("sourceelementkey").alias("station_id")).where(

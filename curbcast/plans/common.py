@@ -10,9 +10,20 @@ from curbcast.operators import features, readings, search, stations, weather
 from curbcast.sources import tables
 
 
-def valid_readings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Usable readings keyed by station (time, station and counts present)."""
-    return readings.valid_readings(tables.occupancy_readings(spark, data_dir), *extra)
+Years = tuple[int, int]
+
+
+def valid_readings(spark: SparkSession, data_dir: str, *extra: str, years: Years | None = None) -> DataFrame:
+    """Usable readings keyed by station (time, station and counts present).
+
+    ``years`` names the first and last year to read.  It is a range on the raw
+    time, so readings of other years are left out at the scan.
+    """
+    raw = tables.occupancy_readings(spark, data_dir)
+    if years is not None:
+        start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (years[0], years[1] + 1))
+        raw = raw.where((F.col("occupancydatetime") >= start) & (F.col("occupancydatetime") < end))
+    return readings.valid_readings(raw, *extra)
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,19 +31,19 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_weather(tables.weather_observations(spark, data_dir))
 
 
-def station_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_buckets(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """5-minute buckets per station: minimum paid, maximum capacity."""
-    return readings.resample(valid_readings(spark, data_dir), "5 minutes", "min")
+    return readings.resample(valid_readings(spark, data_dir, years=years), "5 minutes", "min")
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_history(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """5-minute buckets with the daily weather of the bucket's date."""
-    return readings.attach_daily_weather(station_buckets(spark, data_dir), daily_weather(spark, data_dir))
+    return readings.attach_daily_weather(station_buckets(spark, data_dir, years), daily_weather(spark, data_dir))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, years: Years | None = None) -> DataFrame:
     """Model rows of every bucket: harmonics, weather, capacity and label."""
-    return features.training_rows(station_history(spark, data_dir))
+    return features.training_rows(station_history(spark, data_dir, years))
 
 
 def station_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

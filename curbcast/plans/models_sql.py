@@ -1,6 +1,18 @@
 """Reference SQL (DuckDB) of the model jobs in :mod:`curbcast.plans.models`."""
 
-from curbcast.plans.common_sql import BUCKETS, DAILY, HISTORY, TRAINING, VALID, WEIGHTS, feature_value_sql, with_ctes
+from curbcast.plans.common_sql import (
+    BUCKETS,
+    CATALOG,
+    DAILY,
+    FIRSTS,
+    HISTORY,
+    NEARBY,
+    TRAINING,
+    VALID,
+    WEIGHTS,
+    feature_value_sql,
+    with_ctes,
+)
 
 _SCORED = (
     "scored AS (SELECT t.station_id, t.year, t.occupancydatetime, any_value(t.available) AS available,"
@@ -36,3 +48,12 @@ FROM scored
 WHERE year = 2023 AND hour(occupancydatetime) * 60 + minute(occupancydatetime) BETWEEN 480 AND 1075
 GROUP BY 1
 """
+
+MODEL_TRAINING_BACKLOG_SQL = with_ctes(VALID, BUCKETS, FIRSTS, CATALOG, NEARBY) + """
+SELECT c.station_id, coalesce(h.n, 0) AS n_buckets, coalesce(h.classes = 2, false) AS can_train, coalesce(s.n, 0) AS n_searches
+FROM catalog c
+LEFT JOIN (SELECT station_id, count(*) AS n, count(DISTINCT paidoccupancy < parkingspacecount) AS classes
+           FROM buckets WHERE year(occupancydatetime) BETWEEN 2018 AND 2022 GROUP BY station_id) h USING (station_id)
+LEFT JOIN (SELECT station_id, count(*) AS n FROM nearby GROUP BY station_id) s USING (station_id)
+WHERE c.station_id NOT IN (SELECT station_id FROM station_models)
+"""

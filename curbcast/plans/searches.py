@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.config import (
@@ -14,7 +14,7 @@ from curbcast.config import (
     SLOTS_PER_DAY,
     SPHERE_RADIUS_MILES,
 )
-from curbcast.functions.calendar import grid_position, hhmm
+from curbcast.functions.calendar import day_slots, grid_position, hhmm
 from curbcast.functions.geo import great_circle_distance
 from curbcast.functions.text import limit_text
 from curbcast.operators import features, search
@@ -109,15 +109,21 @@ def nearby_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _nearby_with_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue stations within each search's radius, with ``has_model``."""
+    models = common.model_weights(spark, data_dir).select("station_id").distinct().withColumn("has_model", F.lit(True))
+    near = common.nearby_stations(spark, data_dir).select("request_id", "station_id", "dist")
+    return near.join(models, "station_id", "left").withColumn("has_model", F.coalesce("has_model", F.lit(False)))
+
+
 def requests_without_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches that find no station with a model, and why."""
     req = tables.search_requests(spark, data_dir).select("request_id", "latitude", "longitude")
-    near_ids = common.nearby_stations(spark, data_dir).select("request_id").distinct().withColumn("has_near", F.lit(True))
-    model_ids = common.stations_with_model(spark, data_dir).select("request_id").distinct()
-    empty = req.join(model_ids, "request_id", "left_anti").join(near_ids, "request_id", "left")
+    found = _nearby_with_flag(spark, data_dir).groupBy("request_id").agg(F.max("has_model").alias("any_model"))
+    empty = req.join(found, "request_id", "left").where("any_model is null or not any_model")
     reason = (
         F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_location"))
-        .when(F.col("has_near").isNull(), F.lit("no_station_in_radius"))
+        .when(F.col("any_model").isNull(), F.lit("no_station_in_radius"))
         .otherwise(F.lit("no_model"))
     )
     return empty.select("request_id", reason.alias("reason"))
@@ -166,18 +172,15 @@ def nearest_station_per_request(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_search_demand(spark: SparkSession, data_dir: str, per_page: int = PAGE_SIZE) -> DataFrame:
     """Per catalogue station: searches that found it and first-page showings."""
-    near = common.nearby_stations(spark, data_dir).groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_searches"), F.avg("dist").alias("mean_dist")
-    )
-    first = (
-        common.ranked_stations(spark, data_dir)
-        .where(F.col("station_rank") <= per_page)
-        .groupBy("station_id")
-        .agg(F.count(F.lit(1)).alias("n_first_page"))
+    near = _nearby_with_flag(spark, data_dir)
+    # only stations with a model are shown, so they are numbered apart from the others
+    shown = Window.partitionBy("request_id", "has_model").orderBy(F.round("dist", 9), "station_id")
+    demand = near.withColumn("place", F.row_number().over(shown)).groupBy("station_id").agg(
+        F.count("*").alias("n_searches"),
+        F.count_if(F.col("has_model") & (F.col("place") <= per_page)).alias("n_first_page"),
+        F.avg("dist").alias("mean_dist"),
     )
-    cat = common.catalogue(spark, data_dir).select("station_id")
-    out = cat.join(near, "station_id", "left").join(first, "station_id", "left")
-    return out.select(
+    return common.catalogue(spark, data_dir).select("station_id").join(demand, "station_id", "left").select(
         "station_id",
         F.coalesce("n_searches", F.lit(0)).cast("long").alias("n_searches"),
         F.coalesce("n_first_page", F.lit(0)).cast("long").alias("n_first_page"),
@@ -233,14 +236,12 @@ def attach_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     ``parkingspacecount`` is the station's space count from the limits
     table; this is the model input grid before features.
     """
-    ranked = common.ranked_stations(spark, data_dir).select("request_id", "station_id")
-    req = tables.search_requests(spark, data_dir).select("request_id", "target_date")
+    ranked = common.stations_with_model(spark, data_dir, keep=("target_date",))
     limits = tables.station_limits(spark, data_dir).select(
         F.col("elmntkey").alias("station_id"), F.col("space_count").alias("parkingspacecount")
     )
-    grid = features.slot_grid(req).select("target_date", "slot")
-    pairs = ranked.join(req, "request_id").join(limits, "station_id")
-    return pairs.join(grid, "target_date").select("request_id", "station_id", "slot", "parkingspacecount")
+    slots = F.explode(day_slots("target_date")).alias("slot")
+    return ranked.join(limits, "station_id").select("request_id", "station_id", slots, "parkingspacecount")
 
 
 def station_search_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def duplicate_record_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.duplicate_record_drift(tables.pay_station_records(spark, data_dir))
 
 
+def distance_from_first_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every pay-station record from the first, for lists without a destination."""
+    return stations.distance_from_first_record(tables.pay_station_records(spark, data_dir))
+
+
 def build_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store station coordinates and the searchable catalogue.
 

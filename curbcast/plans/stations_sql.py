@@ -14,6 +14,11 @@ SELECT r.elmntkey, r.objectid, f.objectid AS first_objectid,
 FROM recs r JOIN first f ON r.elmntkey = f.elmntkey AND r.objectid <> f.objectid
 """
 
+DISTANCE_FROM_FIRST_RECORD_SQL = f"""
+SELECT r.objectid, {dist_sql("f.shape_lat", "f.shape_lng", "r.shape_lat", "r.shape_lng")} AS dist
+FROM pay_station_records r, (SELECT * FROM pay_station_records ORDER BY objectid LIMIT 1) f
+"""
+
 CATALOG_MISMATCHES_SQL = """
 SELECT DISTINCT 'reading_without_record' AS kind, sourceelementkey AS station_id FROM occupancy_readings
 WHERE sourceelementkey IS NOT NULL

@@ -111,7 +111,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A name for a stored version; later ones sort after earlier ones."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -122,7 +123,7 @@ def publish_version(spark: SparkSession, store: str, df: DataFrame) -> str:
     succeeds is ``v`` appended to ``<store>/commits``.  Readers follow the
     latest commit, so the switch from one version to the next is atomic.
     """
-    version = _new_version()
+    version = new_version()
     df.write.mode("error").parquet(f"{store}/versions/version={version}")
     commit = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
     commit.write.mode("append").parquet(f"{store}/commits")

@@ -53,7 +53,7 @@ def test_scoring_nulls_and_absent_weights(spark):
         [(1, 2.0, 5.0), (1, None, 5.0), (2, None, None)], "station_id long, tmax double, space_count double"
     )
     cols = [f for f in ("intercept", "tmax", "space_count")]
-    out = scoring.score(rows, scoring.wide_weights(weights, cols), cols).orderBy("station_id", F.col("tmax").desc_nulls_last()).collect()
+    out = scoring.score(rows, scoring.wide_weights(weights, cols), cols, spread_by="tmax").orderBy("station_id", F.col("tmax").desc_nulls_last()).collect()
     assert out[0].probability == pytest.approx(1 / (1 + math.exp(-0.7)))
     assert out[1].probability is None  # a weighted feature is null
     assert out[2].probability == pytest.approx(1 / (1 + math.exp(1.0)))  # tmax has no weight there
