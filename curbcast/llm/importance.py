@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.words import mix, text_slices, word_hashes
 from curbcast.sources.store import checkpointer
 
-FEATURES = 1 << 14
+FEATURES = 1 << 18
 TARGET_ROWS = 20_000
 BAND_ROWS = 200_000
 
@@ -51,8 +51,8 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
 
     counts = np.zeros((2, FEATURES))
     found = docs.select("text", "in_target").mapInArrow(count, "feature long, raw long, target long")
-    for feature, raw, target in found.groupBy("feature").agg(F.sum("raw"), F.sum("target")).collect():
-        counts[:, feature] = raw, target
+    found = found.groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    counts[:, found["feature"].to_numpy()] = found["raw"].to_numpy(), found["target"].to_numpy()
     raw, target = np.log(counts + 1) - np.log((counts + 1).sum(axis=1, keepdims=True))
     return target - raw
 
