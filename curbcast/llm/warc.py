@@ -23,8 +23,8 @@ def payload_digest(payload: Column) -> Column:
 
 
 def warc_record(record_type: str, content_type: str, headers: dict[str, Column], block: Column) -> Column:
-    """The text of a record; headers that are null are left out."""
-    lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in headers.items()]
+    """The text of a record; headers that are null are left out, and line breaks in them are blanks."""
+    lines = [F.concat(F.lit(f"{name}: "), F.translate(value.cast("string"), LINE, "  ")) for name, value in headers.items()]
     return F.concat_ws(
         LINE,
         F.lit("WARC/1.1"),
