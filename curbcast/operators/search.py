@@ -2,9 +2,9 @@
 
 The radius join is a fixed-radius grid search (Bentley, Stanat and Williams,
 1977) on the unit sphere.  Points map to 3-D unit vectors; space is cut into
-cubes whose edge is the chord of the search radius.  A station lies in one
-cube; a search probes the 27 cubes around its own, an equi-join on the cube,
-and then applies its own radius exactly.  No pair repeats, no cross product
+cubes whose edge is the chord of the search radius.  A search lies in one
+cube and a station is copied to the 27 cubes around its own; an equi-join on
+the cube is followed by the search's own radius.  No pair repeats, no cross product
 is formed, and the poles and the antimeridian need no special case.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from curbcast.config import MAX_BLOCKS, MILES_PER_BLOCK, PAGE_SIZE, SPHERE_RADIUS_MILES
-from curbcast.functions.geo import chord_for_distance, grid_cell, great_circle_distance, with_neighbour_cells
+from curbcast.functions.geo import chord_for_distance, grid_cell, great_circle_distance, unit_vector, with_neighbour_cells
 
 # Largest radius in the common case: searches ask for at most 10 blocks.
 BASE_RADIUS_MILES = MAX_BLOCKS * MILES_PER_BLOCK
@@ -122,64 +122,88 @@ def page_of(ranked: DataFrame, page: int, per_page: int = PAGE_SIZE, rank_col: s
     )
 
 
+def _station_cubes(located: DataFrame, edge: float, growth: int) -> list[DataFrame]:
+    """The grid's cubes that hold stations, level by level from the finest up.
+
+    Every cube has the corners of the box around its stations, and in ``above`` the
+    cube of the next level that it is part of (its own on the last level, where the
+    eight cubes around the centre cover the sphere).
+    """
+    axes = "xyz"
+    corners = [F.min(f"low_{a}").alias(f"low_{a}") for a in axes] + [F.max(f"high_{a}").alias(f"high_{a}") for a in axes]
+    places = dict(zip(axes, unit_vector("latitude", "longitude")))
+    points = located.select(
+        grid_cell("latitude", "longitude", edge).alias("cell"),
+        *(place.alias(f"{end}_{a}") for a, place in places.items() for end in ("low", "high")),
+    )
+    levels = [points.groupBy("cell").agg(*corners)]
+    while edge <= 1.0:
+        larger = F.struct(*(F.floor(F.col(f"cell.{a}") / growth).alias(a) for a in axes))
+        levels[-1] = levels[-1].withColumn("above", larger)
+        levels.append(levels[-1].drop("cell").withColumnRenamed("above", "cell").groupBy("cell").agg(*corners))
+        edge *= growth
+    levels[-1] = levels[-1].withColumn("above", F.col("cell"))
+    return levels
+
+
+def _cubes_with_nearest(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The finest cubes that can hold the nearest station of each point.
+
+    From the largest cubes down, a cube is opened only if its box comes as near to
+    the point as the far corner of some other box.
+    """
+    octants = [(x, y, z) for x in (-1, 0) for y in (-1, 0) for z in (-1, 0)]
+    start = F.array(*(F.struct(*(F.lit(v).cast("long").alias(a) for a, v in zip("xyz", octant))) for octant in octants))
+    opened = points.select("q_lat", "q_lng", F.explode(start).alias("above"))
+    place = dict(zip("xyz", unit_vector("q_lat", "q_lng")))
+    nearest = sum(F.pow(F.greatest(F.col(f"low_{a}") - p, p - F.col(f"high_{a}"), F.lit(0.0)), 2) for a, p in place.items())
+    farthest = sum(F.pow(F.greatest(p - F.col(f"low_{a}"), F.col(f"high_{a}") - p), 2) for a, p in place.items())
+    for cubes in reversed(levels):
+        found = opened.join(cubes, "above").groupBy("q_lat", "q_lng").agg(
+            # the margin keeps stations that are equally far but for rounding
+            (F.min(F.sqrt(farthest)) * (1 + 1e-9) + 1e-12).alias("limit"),
+            F.collect_list(F.struct(F.sqrt(nearest).alias("nearest"), "cell")).alias("cubes"),
+        )
+        kept = F.filter("cubes", lambda cube: cube["nearest"] <= F.col("limit"))
+        opened = found.select("q_lat", "q_lng", F.explode(kept).alias("cube")).select("q_lat", "q_lng", F.col("cube.cell").alias("above"))
+    return opened.withColumnRenamed("above", "cell")
+
+
 def nearest_station(
     points: DataFrame,
     stations: DataFrame,
     checkpoint,
     base_radius: float = BASE_RADIUS_MILES,
-    growth: float = 16.0,
+    growth: int = 8,
 ) -> DataFrame:
     """Nearest station at any distance for each distinct point (q_lat, q_lng).
 
-    Expanding grid search: unresolved points probe their 27 cubes, starting
-    with the cube edge of ``base_radius``.  A point is resolved once its
-    nearest candidate lies within the distance the level is guaranteed to
-    cover (every station that close is in the 27 cubes); the rest move to a
-    level whose edge is ``growth`` times larger.  The last level covers the
-    sphere.  Each level's results are materialised with ``checkpoint`` (a
-    callable writing to reliable storage), so the loop plan stays small and
-    each level costs two short jobs.  Ties go to the smaller (distance
+    Points first look into the 27 cubes around them, whose edge is that of
+    ``base_radius``; this settles every point with a station that near.  The others
+    go down a hierarchy of cubes, each ``growth`` times as wide as those in it, and
+    meet only the stations of cubes that can hold the nearest.  ``checkpoint`` is a
+    callable that writes to reliable storage.  Ties go to the smaller (distance
     rounded to 9 places, station_id).
     """
-    # Stations are read at every level, so they are materialised once.
     located = checkpoint(
         stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
             "station_id", "latitude", "longitude"
         )
     )
-    pending = checkpoint(
-        points.select("q_lat", "q_lng").where(F.col("q_lat").isNotNull() & F.col("q_lng").isNotNull()).distinct()
-    )
+    points = points.select("q_lat", "q_lng").where(F.col("q_lat").isNotNull() & F.col("q_lng").isNotNull()).distinct()
     edge = chord_for_distance(base_radius)
-    resolved = []
-    while True:
-        last = edge >= 2.0
-        probes = with_neighbour_cells(pending, "q_lat", "q_lng", edge)
-        cells = located.withColumn("cell", grid_cell("latitude", "longitude", edge))
-        cand = probes.join(cells, "cell").withColumn(
-            "dist", great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
-        )
-        best = cand.groupBy("q_lat", "q_lng").agg(
-            F.min(F.struct(F.round("dist", 9).alias("rd"), "station_id", "dist")).alias("b")
-        )
-        reach = math.pi * SPHERE_RADIUS_MILES if last else 2.0 * SPHERE_RADIUS_MILES * math.asin(edge / (2.0 * (1 + 1e-9)))
-        level = checkpoint(
-            pending.join(best, ["q_lat", "q_lng"], "left").select(
-                "q_lat",
-                "q_lng",
-                F.col("b.station_id").alias("station_id"),
-                F.col("b.dist").alias("dist"),
-                (F.col("b.dist") <= F.lit(reach)).alias("resolved"),
-            )
-        )
-        resolved.append(level.where(F.col("resolved")).drop("resolved"))
-        if last:
-            break
-        pending = level.where(~F.coalesce(F.col("resolved"), F.lit(False))).select("q_lat", "q_lng")
-        if pending.isEmpty():
-            break
-        edge = min(edge * growth, 2.0 * (1 + 1e-9))
-    out = resolved[0]
-    for df in resolved[1:]:
-        out = out.unionByName(df)
-    return out
+    in_cubes = located.withColumn("cell", grid_cell("latitude", "longitude", edge))
+    dist = great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
+
+    def nearest_in(probes: DataFrame) -> DataFrame:
+        met = probes.join(in_cubes, "cell").withColumn("dist", dist)
+        best = F.min(F.struct(F.round("dist", 9).alias("rounded"), "station_id", "dist")).alias("best")
+        return met.groupBy("q_lat", "q_lng").agg(best).select("q_lat", "q_lng", "best.station_id", "best.dist")
+
+    reach = 2.0 * SPHERE_RADIUS_MILES * math.asin(min(edge / (2.0 * (1 + 1e-9)), 1.0))
+    points = checkpoint(points)
+    near = checkpoint(nearest_in(with_neighbour_cells(points, "q_lat", "q_lng", edge)).where(F.col("dist") <= F.lit(reach)))
+    far = points.join(near, ["q_lat", "q_lng"], "left_anti")
+    if far.isEmpty():
+        return near
+    return near.unionByName(nearest_in(_cubes_with_nearest(far, _station_cubes(located, edge, growth))))

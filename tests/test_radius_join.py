@@ -64,10 +64,15 @@ def test_grid_join_plans_no_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+FAR_POINTS = [(47.1, -121.0), (0.0, 40.0), (-47.6205, 57.6507), (60.0, 180.0), (60.0, -180.0), (-30.0, -90.0), (90.0, 0.0)]
+
+
 def test_nearest_equals_brute_force(spark):
     stations, requests = _frames(spark)
     pts = requests.select(F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lng"))
+    pts = pts.union(spark.createDataFrame(FAR_POINTS, pts.schema))
     got = search.nearest_station(pts, stations, lambda df: df.checkpoint(eager=True)).collect()
+    assert len(got) == len({(r.q_lat, r.q_lng) for r in got})
     got = {(r.q_lat, r.q_lng): r.station_id for r in got}
     s = stations.where(F.col("latitude").isNotNull())
     brute = (
@@ -81,6 +86,24 @@ def test_nearest_equals_brute_force(spark):
     assert got == want
 
 
+def test_far_points_open_few_cubes(spark):
+    stations, _ = _frames(spark)
+    located = stations.where("latitude is not null")
+    levels = search._station_cubes(located, search.chord_for_distance(search.BASE_RADIUS_MILES), 8)
+    points = spark.createDataFrame(FAR_POINTS, "q_lat double, q_lng double")
+    opened = search._cubes_with_nearest(points, levels)
+    assert opened.select("q_lat", "q_lng").distinct().count() == len(FAR_POINTS)
+    assert opened.count() < 0.1 * len(FAR_POINTS) * levels[0].count()
+
+
+def test_nearest_without_stations_or_points(spark):
+    stations, requests = _frames(spark)
+    pts = requests.select(F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lng"))
+    save = lambda df: df.checkpoint(eager=True)
+    assert search.nearest_station(pts, stations.limit(0), save).isEmpty()
+    assert search.nearest_station(pts.limit(0), stations, save).isEmpty()
+
+
 def test_zero_and_negative_radius(spark):
     stations = spark.createDataFrame(
         [(1, 47.6205, -122.3493), (2, 47.6206, -122.3493)], "station_id long, latitude double, longitude double"
