@@ -1,7 +1,7 @@
 """Language identification with string kernels.
 
 Two texts are alike by the byte n-grams of 1 to 4 that both contain (a blended
-spectrum of presences, not counts).  A bounded set of labelled texts serves as
+spectrum of presences, not counts).  Some labelled texts of every language serve as
 Nystroem landmarks for one-versus-rest kernel ridge regression.  As the kernel is
 an inner product of presences, the fitted weights fold into one matrix, and a
 batch of texts is scored by one matrix product.
@@ -23,9 +23,11 @@ LONGEST_GRAM = 4
 GRAM_BITS = 18
 SAMPLE_PER_LANGUAGE = 500
 MOST_LANGUAGES = 200
-LANDMARKS = 400
+LANDMARKS_PER_LANGUAGE = 20
+LEAST_LANDMARKS = 400
+BLOCK_LANDMARKS = 400
 RIDGE = 1e-2
-FIT_ROWS = 64
+MOST_CELLS = 1 << 24
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -49,6 +51,11 @@ def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width:
     return found[:-1].reshape(rows, width)
 
 
+def _most_rows(width: int) -> int:
+    """Texts to look at together, so that their presences stay small."""
+    return min(max(MOST_CELLS // max(width, 1), 1), 512)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -59,35 +66,77 @@ class LanguageModel:
         """A score for each text and language; about 1 for the right one and 0 for others."""
         width = len(self.weights)
         out = np.zeros((len(texts), len(self.languages)), np.float32)
-        for first, end, data, offsets in text_slices(texts, most_rows=512):
+        for first, end, data, offsets in text_slices(texts, most_rows=_most_rows(width)):
             present = _presence(data, offsets, self.columns, width).astype(np.float32)
             norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
             out[first:end] = present @ self.weights / norms
         return out
 
 
-def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit the regression on labelled texts, some of which are the landmarks."""
+def _choose_landmarks(kinds: np.ndarray, landmarks: int) -> np.ndarray:
+    """Places of the landmarks among texts whose languages are numbered by ``kinds``.
+
+    They lie at even steps.  A language that gets less than an equal share of them
+    this way is given more of its texts, until it has its share or no text is left.
+    """
+    chosen = np.zeros(len(kinds), dtype=bool)
+    chosen[np.linspace(0, len(kinds) - 1, min(landmarks, len(kinds))).astype(int)] = True
+    order = np.argsort(kinds, kind="stable")
+    share = landmarks // (kinds.max() + 1)
+    for own in np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1):
+        spare = own[~chosen[own]]
+        missing = min(share - (len(own) - len(spare)), len(spare))
+        if missing > 0:
+            chosen[spare[np.linspace(0, len(spare) - 1, missing).astype(int)]] = True
+    return order[chosen[order]]
+
+
+def fit(texts: list[str], languages: list[str], landmarks: int | None = None, ridge: float = RIDGE) -> LanguageModel:
+    """Fit the regression on labelled texts, some of which are the landmarks.
+
+    By default there are ``LANDMARKS_PER_LANGUAGE`` for each language, and more if
+    that makes less than ``LEAST_LANDMARKS``.
+    """
     names = sorted(set(languages))
-    chosen = np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int)
+    numbers = {name: number for number, name in enumerate(names)}
+    kinds = np.array([numbers[language] for language in languages])
+    chosen = _choose_landmarks(kinds, landmarks or max(LEAST_LANDMARKS, LANDMARKS_PER_LANGUAGE * len(names)))
     everything = np.arange(1 << GRAM_BITS, dtype=np.int32)
-    seen = np.zeros(1 << GRAM_BITS, dtype=bool)
+    grams = []
     for i in chosen:
         for _, _, data, offsets in text_slices(pa.array([texts[i]])):
-            seen |= _presence(data, offsets, everything, 1 << GRAM_BITS).any(axis=0)
+            grams.append(np.flatnonzero(_presence(data, offsets, everything, 1 << GRAM_BITS)).astype(np.int32))
+    seen = np.zeros(1 << GRAM_BITS, dtype=bool)
+    seen[np.concatenate(grams)] = True
     columns = np.where(seen, np.cumsum(seen) - 1, -1).astype(np.int64)
     width = int(seen.sum())
 
-    def normed(texts: list[str]) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in text_slices(pa.array(texts), most_rows=FIT_ROWS):
-            present = _presence(data, offsets, columns, width).astype(np.float32)
-            yield present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-
-    marks = np.concatenate(list(normed([texts[i] for i in chosen])))
-    cross = np.concatenate([present @ marks.T for present in normed(texts)]).astype(np.float64)
-    right = np.array([[name == language for name in names] for language in languages], np.float64)
-    system = cross.T @ cross + ridge * len(texts) / len(chosen) * cross[chosen] + 1e-6 * np.eye(len(chosen))
-    return LanguageModel(names, columns, (marks.T @ np.linalg.solve(system, cross.T @ right)).astype(np.float32))
+    # landmarks are in order of language, so those of a block share most of their n-grams
+    blocks = []
+    for first in range(0, len(chosen), BLOCK_LANDMARKS):
+        block = grams[first : first + BLOCK_LANDMARKS]
+        own, places = np.unique(np.concatenate(block), return_inverse=True)
+        marks = np.zeros((len(block), len(own)), np.uint8)
+        marks[np.repeat(np.arange(len(block)), [len(g) for g in block]), places] = 1
+        blocks.append((columns[own], marks))
+    mark_norms = np.sqrt(np.maximum([len(g) for g in grams], 1))
+
+    system = 1e-6 * np.eye(len(chosen))
+    right = np.zeros((len(chosen), len(names)))
+    for first, end, data, offsets in text_slices(pa.array(texts, pa.large_string()), most_rows=_most_rows(width)):
+        present = _presence(data, offsets, columns, width)
+        norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True, dtype=np.int64), 1))
+        shared = [present[:, own].astype(np.float32) @ marks.T.astype(np.float32) for own, marks in blocks]
+        cross = np.concatenate(shared, axis=1) / (norms * mark_norms)
+        system += cross.T @ cross
+        right += cross.T @ (kinds[first:end, None] == np.arange(len(names)))
+        inside = np.flatnonzero((chosen >= first) & (chosen < end))
+        system[inside] += ridge * len(texts) / len(chosen) * cross[chosen[inside] - first]
+    solved = (np.linalg.solve(system, right) / mark_norms[:, None]).astype(np.float32)
+    weights = np.zeros((width, len(names)), np.float32)
+    for k, (own, marks) in enumerate(blocks):
+        weights[own] += marks.T.astype(np.float32) @ solved[k * BLOCK_LANDMARKS :][: len(marks)]
+    return LanguageModel(names, columns, weights)
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -152,6 +153,19 @@ def test_folded_weights_equal_the_kernel_regression():
     assert np.allclose(model.scores(pa.array(texts)), cross @ alpha, atol=1e-3)
 
 
+def test_every_language_has_landmarks():
+    # made-up languages, each in letters of its own; every tenth has few labelled texts
+    rng = random.Random(3)
+    letters = [[chr(0x4E00 + 12 * k + i) for i in range(12)] for k in range(150)]
+    write = lambda k: "".join(rng.choices(letters[k], k=60))
+    labelled = [(write(k), f"l{k:03}") for k in range(150) for _ in range(3 if k % 10 == 0 else 40)]
+    rng.shuffle(labelled)
+    model = language_id.fit(*map(list, zip(*labelled)))
+    scores = model.scores(pa.array([write(k) for k in range(150)]))
+    assert [model.languages[i] for i in scores.argmax(axis=1)] == [f"l{k:03}" for k in range(150)]
+    assert scores.max(axis=1).min() > 0.1
+
+
 def test_importance_prefers_the_target_and_follows_a_plain_count(spark):
     rng = random.Random(2)
     good, bad = [f"good{i}" for i in range(30)], [f"bad{i}" for i in range(30)]
