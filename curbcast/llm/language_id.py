@@ -9,6 +9,8 @@ batch of texts is scored by one matrix product.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +24,6 @@ from curbcast.llm.words import text_slices
 LONGEST_GRAM = 4
 GRAM_BITS = 18
 SAMPLE_PER_LANGUAGE = 500
-MOST_LANGUAGES = 200
 LANDMARKS_PER_LANGUAGE = 20
 LEAST_LANDMARKS = 400
 BLOCK_LANDMARKS = 400
@@ -51,9 +52,9 @@ def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width:
     return found[:-1].reshape(rows, width)
 
 
-def _most_rows(width: int) -> int:
+def _most_rows(width: int, cells: int = MOST_CELLS) -> int:
     """Texts to look at together, so that their presences stay small."""
-    return min(max(MOST_CELLS // max(width, 1), 1), 512)
+    return min(max(cells // max(width, 1), 1), 512)
 
 
 @dataclass
@@ -123,7 +124,7 @@ def fit(texts: list[str], languages: list[str], landmarks: int | None = None, ri
 
     system = 1e-6 * np.eye(len(chosen))
     right = np.zeros((len(chosen), len(names)))
-    for first, end, data, offsets in text_slices(pa.array(texts, pa.large_string()), most_rows=_most_rows(width)):
+    for first, end, data, offsets in text_slices(pa.array(texts, pa.large_string()), most_rows=_most_rows(width, 4 * MOST_CELLS)):
         present = _presence(data, offsets, columns, width)
         norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True, dtype=np.int64), 1))
         shared = [present[:, own].astype(np.float32) @ marks.T.astype(np.float32) for own, marks in blocks]
@@ -140,21 +141,24 @@ def fit(texts: list[str], languages: list[str], landmarks: int | None = None, ri
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts of each of the ``MOST_LANGUAGES`` commonest languages.
+    """Fit on about ``per_language`` texts of each language, and on all texts of rarer ones.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Rows with a null text or
     language are not used.  ``doc_id`` only decides, by its hash, which texts are
-    drawn, so reruns agree.  None if there is nothing to learn from.
+    drawn, so reruns agree; a language of which none is drawn gives its first text.
+    None if there is nothing to learn from.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(11)), 11) * 2.0**-53
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()
     if not sizes:
         return None
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(11)), 11) * 2.0**-53
-    wanted = F.create_map(*(F.lit(x) for size in sizes for x in (size[0], per_language / size[1])))
-    sample = labelled.where(draw < F.try_element_at(wanted, F.col("lang"))).select("text", "lang", draw.alias("draw"))
-    sample = sample.orderBy("draw", "text").limit(2 * per_language * len(sizes)).collect()
-    return fit([row[0] for row in sample], [row[1] for row in sample]) if sample else None
+    most = {lang: max(per_language / size, math.nextafter(least, 2)) for lang, size, least in sizes}
+    wanted = F.from_json(F.lit(json.dumps(most)), "map<string,double>")
+    sample = labelled.where(draw < F.try_element_at(wanted, F.col("lang"))).select(draw.alias("draw"), "text", "lang")
+    # read part by part, as all texts together can be more than one result may hold
+    sample = sorted(sample.repartition("draw").toLocalIterator())
+    return fit([row[1] for row in sample], [row[2] for row in sample])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -166,6 +166,18 @@ def test_every_language_has_landmarks():
     assert scores.max(axis=1).min() > 0.1
 
 
+def test_rare_languages_are_learned_too(spark):
+    # made-up languages, each in letters of its own; the last ones are the rarest
+    rng = random.Random(4)
+    write = lambda k: "".join(rng.choices([chr(0x4E00 + 12 * k + i) for i in range(12)], k=60))
+    rows = [(write(k), f"l'\"{k:03}") for k in range(230) for _ in range(4 if k < 200 else 2)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.fit_language_model(docs)).where("lang_pred = lang and lang_score > 0.1")
+    assert found.count() == len(rows)
+    few = language_id.fit_language_model(docs, per_language=0)
+    assert len(few.languages) == 230
+
+
 def test_importance_prefers_the_target_and_follows_a_plain_count(spark):
     rng = random.Random(2)
     good, bad = [f"good{i}" for i in range(30)], [f"bad{i}" for i in range(30)]
