@@ -24,7 +24,10 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _NUMBER = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"(?:mailto:|sip:)[^\s<>\"']+@[^\s<>\"']+|tel:\+?[0-9][0-9().-]{5,}|[a-z]+://[^\s/@<>\"']+:[^\s/@<>\"']+@[^\s<>\"']+", re.I)
-_ACCOUNT = re.compile(r"(?:\s+(?:number|no\.?|id|is))?\s*[=:#]?\s*[\"']?([A-Za-z0-9_+/-]{8,}={0,2})")
+_CUE_END = r"[\"']?(?:\s+(?i:number|no\.?|id|is))?\s*[=:#]?\s*[\"']?"
+_ACCOUNT = re.compile(_CUE_END + r"([A-Za-z0-9_+/-]{8,}={0,2})")
+_DIGIT_GROUPS = re.compile(_CUE_END + r"((?:[A-Z]{1,3}[\x20\xa0]?)?[0-9]{2,}(?:[\x20\xa0][0-9]{2,})*)(?![A-Za-z0-9_+/=-])")
+_IBAN_GROUPS = re.compile(_CUE_END + r"([A-Za-z]{2}[0-9]{2}(?:[\x20\xa0][A-Za-z0-9]{4}){2,7}(?:[\x20\xa0][A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
 
 
 @cache
@@ -35,8 +38,7 @@ def _anchors():
     for word in SCHEMES:
         automaton.add_word(word, ("scheme", len(word)))
     for word in CUES:
-        for form in {word, word.upper(), word.capitalize()}:
-            automaton.add_word(form, ("cue", len(form)))
+        automaton.add_word(word, ("cue", len(word)))
     for sign in "@+0123456789":
         automaton.add_word(sign, (sign if sign in "@+" else "digit", 1))
     automaton.make_automaton()
@@ -51,6 +53,29 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _iban(code: str) -> bool:
+    """Whether the check digits of an IBAN without blanks are right."""
+    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def _account(text: str, place: int) -> tuple[int, int] | None:
+    """The span of the code that a cue before ``place`` announces."""
+    if match := _IBAN_GROUPS.match(text, place):
+        groups = re.split("[\x20\xa0]", match[1])
+        # short words that follow look like further groups
+        for count in range(len(groups), 3, -1):
+            if _iban("".join(groups[:count])):
+                return match.start(1), match.start(1) + len(" ".join(groups[:count]))
+    if match := _DIGIT_GROUPS.match(text, place):
+        code = re.sub("[\x20\xa0]", "", match[1])
+        # two letters and that many digits are an IBAN, here one with wrong check digits
+        if len(code) >= 8 and not (len(code) < len(match[1]) and len(code) >= 15 and re.match("[A-Z]{2}[0-9]", match[1])):
+            return match.span(1)
+    if (match := _ACCOUNT.match(text, place)) and any(c in "0123456789" for c in match[1]):
+        return match.span(1)
+    return None
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     """Spans of personal data as (kind, start, end), by kind as in ``KINDS``, then start.
 
@@ -59,12 +84,16 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     Checks: every part of an ``ip`` is at most 255, a ``card`` has 13 to 19 digits with
     a right check digit, a ``phone`` has 9 to 15 digits.  An ``address`` has a scheme
     and names a person or holds credentials; an ``account`` is a code of 8 characters
-    or more with a digit, after a word that announces it.
+    or more with a digit, after a word that announces it.  It can be printed in groups
+    if it is a number or an IBAN with right check digits.  Schemes and announcing words
+    count in any case of A-Z.
     """
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     email_end = ip_end = number_end = phone_end = address_end = account_end = 0
     last_digit = -2
-    for last, (anchor, length) in _anchors().iter(text):
+    # bytes.lower() changes A-Z only, so all places stay
+    lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    for last, (anchor, length) in _anchors().iter(lowered):
         if anchor == "digit":
             if last != last_digit + 1 and last >= ip_end and (match := _IP.match(text, last)):
                 ip_end = match.end()
@@ -95,9 +124,9 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
                 address_end = match.end()
                 found["address"].append(match.span())
         elif last >= account_end and not text[last + 1 : last + 2].isalnum() and not text[max(last - length, 0) : last - length + 1].isalnum():
-            if (match := _ACCOUNT.match(text, last + 1)) and any(c in "0123456789" for c in match[1]):
-                account_end = match.end()
-                found["account"].append(match.span(1))
+            if span := _account(text, last + 1):
+                account_end = span[1]
+                found["account"].append(span)
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]
 
 

@@ -56,6 +56,27 @@ def test_addresses_and_accounts_need_their_cues():
     }
 
 
+@pytest.mark.parametrize(
+    "text,kind,expected",
+    # made-up credentials and the usual examples of IBANs
+    [
+        ("İ IBAN: DE89 3704 0044 0532 0130 00 and more", "account", "DE89 3704 0044 0532 0130 00"),
+        ("iban ES91 2100 0418 4502 0005 1332 for the rent", "account", "ES91 2100 0418 4502 0005 1332"),
+        ("IBAN: DE88 3704 0044 0532 0130 00", "account", None),
+        ("IBAN: DE89370400440532013000.", "account", "DE89370400440532013000"),
+        ("Account Number: 1234 5678 90, thanks", "account", "1234 5678 90"),
+        ("API key: ab12cd34ef56", "account", "ab12cd34ef56"),
+        ('{"apiKey": "ab12cd34ef56"}', "account", "ab12cd34ef56"),
+        ("token 12345678-ab", "account", "12345678-ab"),
+        ("İ HTTPS://user:pw@host.example", "address", "HTTPS://user:pw@host.example"),
+        ("MailTo:me@host.example", "address", "MailTo:me@host.example"),
+    ],
+)
+def test_usual_spellings_of_accounts_and_addresses(text, kind, expected):
+    found = [text[a:b] for k, a, b in personal_data.find_personal_data(text) if k == kind]
+    assert found == ([expected] if expected else [])
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a@b.cd", "x")], "doc_id long, text string, personal_data string")
     found = personal_data.with_personal_data(docs).collect()
