@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.sources.store import checkpointer
+
 LINE = "\r\n"
 MAIN_TYPES = ("response", "revisit", "resource")
 BATCH_BYTES = 8 << 20
@@ -42,7 +44,10 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def parse_warc(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record."""
+    """Headers (names in lower case) and block of each record.
+
+    WARC-Concurrent-To may repeat; its values are joined by blanks, which ids don't have.
+    """
     while line := stream.readline():
         if not line.strip():
             continue
@@ -51,7 +56,8 @@ def parse_warc(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], byte
         headers = {}
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
-            headers[name.strip().lower()] = value.strip()
+            name, value = name.strip().lower(), value.strip()
+            headers[name] = f"{headers[name]} {value}" if name == "warc-concurrent-to" and name in headers else value
         size = int(headers.get("content-length", 0))
         block = stream.read(size)
         if len(block) < size:
@@ -94,23 +100,52 @@ def read_warc(spark, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, RECORD)
 
 
+def _capture_ids(records: DataFrame) -> DataFrame:
+    """The capture of every record that is none itself: ``node`` (see :func:`_node`) and ``capture_id``.
+
+    Links count in both directions.  A record belongs to a capture it is linked to, or
+    else to that of a record it is linked to; captures that are present go first, then
+    those that are only named, then the smallest id.
+    """
+    save = checkpointer(records.sparkSession)
+    # only ids and links are looked at here, and the archives are read once for them
+    listed = save(records.select(_node().alias("node"), "record_id", "concurrent_to", _is_main().alias("main")))
+    named = listed.select("node", "main", F.explode(F.split(F.trim("concurrent_to"), " +")).alias("near")).where("near != ''")
+    pairs = named.where("not main").select("node", "near").union(named.select("near", "node"))
+    known = listed.groupBy(F.col("node").alias("near")).agg(F.when(F.max("main"), 0).otherwise(2).alias("rank"))
+    pairs = save(pairs.join(known, "near", "left").select("node", "near", F.coalesce("rank", F.lit(1)).alias("rank")))
+    choice = lambda rank, hops, name: F.struct(F.col(rank).alias("rank"), F.lit(hops).alias("hops"), F.col(name).alias("id"))
+    own = listed.where("not main and record_id is not null").select("node", F.struct(F.lit(2).alias("rank"), F.lit(0).alias("hops"), F.col("record_id").alias("id")).alias("best"))
+    direct = pairs.select("node", choice("rank", 0, "near").alias("best")).union(own).groupBy("node").agg(F.min("best").alias("best"))
+    further = pairs.where("rank = 2").join(direct.withColumnRenamed("node", "near"), "near")
+    further = further.select("node", choice("best.rank", 1, "best.id").alias("best"))
+    return direct.union(further).groupBy("node").agg(F.min("best")["id"].alias("capture_id"))
+
+
+def _is_main() -> Column:
+    return F.coalesce(F.col("record_type").isin(*MAIN_TYPES), F.lit(False))
+
+
+def _node() -> Column:
+    """A record's id; without one, its links after a blank, so that it is no id."""
+    return F.coalesce("record_id", F.concat(F.lit(" "), F.coalesce("concurrent_to", F.lit(""))))
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Join the records of each capture: one row with its response, requests and metadata.
 
-    ``records`` has ``record_id``, ``record_type``, ``concurrent_to`` and any other
-    columns, all of which are in the nested records.  A response, revisit or resource
-    is the ``capture``; records that name it as concurrent, or name a request that
-    does, belong to it as ``requests`` and ``metadata`` (others are in ``metadata`` too).
-    Records whose capture is absent come together in a row with a null ``capture``;
-    those that name none have their own id as ``capture_id``.
+    ``records`` has ``record_id``, ``record_type``, ``concurrent_to`` (ids with blanks
+    between them) and any other columns, all of which are in the nested records.  A
+    response, revisit or resource is the ``capture``.  Records that name it as concurrent
+    or that it names, and those linked in the same way to one of these, belong to it as
+    ``requests`` and ``metadata`` (others are in ``metadata`` too).  Records whose capture
+    is absent come together in a row with a null ``capture``; those without links have
+    their own id as ``capture_id``.
     """
     record = F.struct(*records.columns)
-    is_main = F.coalesce(F.col("record_type").isin(*MAIN_TYPES), F.lit(False))
-    main = records.where(is_main).select(F.col("record_id").alias("capture_id"), record.alias("capture"))
-    others = records.where(~is_main).withColumn("record", record).select("record", F.col("concurrent_to").alias("near"))
-    steps = records.where(~is_main & F.col("concurrent_to").isNotNull())
-    steps = steps.groupBy(F.col("record_id").alias("near")).agg(F.min("concurrent_to").alias("far"))
-    others = others.join(steps, "near", "left").withColumn("capture_id", F.coalesce("far", "near", "record.record_id"))
+    main = records.where(_is_main()).select(F.col("record_id").alias("capture_id"), record.alias("capture"))
+    others = records.where(~_is_main()).select(_node().alias("node"), record.alias("record"))
+    others = others.join(_capture_ids(records), "node", "left")
     request = F.col("record.record_type") == "request"
     others = others.groupBy("capture_id").agg(
         F.collect_list(F.when(request, F.col("record"))).alias("requests"),

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 
 import numpy as np
 import pytest
@@ -54,6 +55,28 @@ def test_archives_give_back_what_was_written(spark, scratch_dir):
     assert sum(c["capture"] is None for c in lone) == 4 and len(lone) == 5
 
 
+def test_either_side_can_name_the_other(spark, scratch_dir):
+    rows = [
+        ("response", "a", ["a-request", "a-notes"]), ("request", "a-request", []), ("metadata", "a-notes", []), ("metadata", "a-more", ["a-request"]),
+        ("resource", "b", []), ("request", "b-request", ["b-notes", "b"]), ("metadata", "b-notes", []),
+        ("request", "c-request", ["c"]), ("metadata", "c-notes", ["c-request"]), ("metadata", "alone", []),
+    ]
+    folder = os.path.join(scratch_dir, "links")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "links.warc"), "w", newline="") as out:
+        for kind, name, near in rows:
+            links = "".join(f"WARC-Concurrent-To: <urn:{n}>\r\n" for n in near)
+            out.write(f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{links}Content-Length: 0\r\n\r\n\r\n\r\n")
+    found = {}
+    for row in warc.assemble_captures(warc.read_warc(spark, folder)).collect():
+        names = lambda side: sorted(r["record_id"][5:-1] for r in row[side] or [])
+        found[row["capture_id"][5:-1]] = (row["capture"] is not None, names("requests"), names("metadata"))
+    assert found == {
+        "a": (True, ["a-request"], ["a-more", "a-notes"]), "b": (True, ["b-request"], ["b-notes"]),
+        "c": (False, ["c-request"], ["c-notes"]), "alone": (False, [], ["alone"]),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mix_meets_its_targets(spark, folder):
     rows = mixing.mixed_sources(spark, f"{data_root()}/{folder}").collect()
