@@ -192,17 +192,8 @@ def _true_links(words: int, percent: int):
     return link
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Find each document's group of near copies by shingle similarity.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
-    document's set holds its distinct runs of ``words`` words (A-Z as a-z), or
-    its whole sequence when it is shorter.  Two documents link when
-    ``100 * shared >= percent * union``.  Returns one row per input row:
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    reachable by links.  A text that is null or has no words has 0 shingles, no
-    links and its own ``doc_id``.  Repeated rows are copies of each other.
-    """
+def _similar_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """As :func:`similar_documents`, with ``text_hash``, which tells apart texts of one ``doc_id``."""
     save = checkpointer(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signatures = save(_signatures(docs, words, percent, _shingle_ranks(docs, words)))
@@ -243,19 +234,34 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = labelled.select(*same, "component").join(least, "component").drop("component")
-    return signatures.select("doc_id", *same).join(found, same, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    return signatures.select("doc_id", "text_hash", *same).join(found, same, "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Find each document's group of near copies by shingle similarity.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
+    document's set holds its distinct runs of ``words`` words (A-Z as a-z), or
+    its whole sequence when it is shorter.  Two documents link when
+    ``100 * shared >= percent * union``.  Returns one row per input row:
+    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
+    reachable by links.  A text that is null or has no words has 0 shingles, no
+    links and its own ``doc_id``.  Repeated rows are copies of each other.
+    """
+    return _similar_texts(docs, words, percent).drop("text_hash")
+
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep of each group of near copies the document with the smallest ``doc_id``.
 
     All columns of ``docs`` are returned.  Of repeated rows all stay when their
-    ``doc_id`` is the smallest; rows without ``doc_id`` always stay.
+    ``doc_id`` is the smallest; rows without ``doc_id`` always stay.  Different texts
+    with one ``doc_id`` are judged each on its own.
     """
-    others = similar_documents(docs, words, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    others = _similar_texts(docs, words, percent).where("component_id != doc_id").select("doc_id", "text_hash").distinct()
+    same = (docs["doc_id"] == others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_hash"])
+    return docs.join(others, same, "left_anti")
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:

@@ -63,6 +63,13 @@ def test_near_copies_of_rows_without_ids_and_of_no_rows(spark):
     assert ngram_join.drop_similar(docs).columns == docs.columns
 
 
+def test_a_near_copy_does_not_take_other_texts_of_its_id_along(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (5, text + " end"), (5, "a text that nothing else is like at all"), (6, None)]
+    kept = ngram_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_prefix_tree_finds_every_link(seed, monkeypatch):
     monkeypatch.setattr(ngram_trie, "MATRIX_BYTES", 2000)
