@@ -85,7 +85,13 @@ def page_links(pages: DataFrame) -> DataFrame:
     return counted.union(family).groupBy("from_host", "to_host").agg(F.sum("links").alias("links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def _distrusted(most_distrust: float) -> Column:
+    return F.coalesce(F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust")), F.lit(False))
+
+
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, most_distrust: float = MOST_DISTRUST
+) -> DataFrame:
     """Personalised PageRank of trust along links and of distrust against them.
 
     ``links`` as from :func:`page_links`; ``seeds`` has ``host``, ``trust`` and
@@ -93,7 +99,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     ``distrust`` for every host that a seed reaches, as shares of what all seeds give.
 
     What seeds give is passed on step by step.  After ``n`` steps at most
-    ``damping ** n`` of it is still on its way, so the steps follow from ``tolerance``.
+    ``damping ** n`` of it is still on its way, so the least number of steps follows from
+    ``tolerance``.  Steps go on while they reach new hosts or change which hosts have more
+    than ``most_distrust`` of their score as distrust.
     """
     save = checkpointer(links.sparkSession)
     ways = links.select(F.lit("trust").alias("kind"), F.col("from_host").alias("host"), F.col("to_host").alias("next"), "links")
@@ -107,18 +115,27 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     )
     moving = seeds.select("host", F.explode(given).alias("g")).select("g.kind", "host", "g.score").where("score > 0")
     reached = moving = save(moving)
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    for step in range(1, steps + 1):
+    least_steps = math.ceil(math.log(tolerance) / math.log(damping))
+    sides = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)) * (1 - damping) for kind in ("trust", "distrust")]
+    sides = sides[0].alias("trust"), sides[1].alias("distrust")
+    state = F.struct("host", F.col("trust") > 0, F.col("distrust") > 0, _distrusted(most_distrust))
+    step, seen = 0, None
+    while True:
+        step += 1
         moving = moving.join(ways, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("part")).alias("score"))
         moving = moving.groupBy("kind", "host").agg(F.sum("score").alias("score"))
         reached = reached.unionByName(moving)
-        if step % STEPS_PER_SAVE == 0 or step == steps:
+        if step % STEPS_PER_SAVE == 0:
             reached = save(reached.groupBy("kind", "host").agg(F.sum("score").alias("score")))
             moving = save(moving)
             if moving.isEmpty():
                 break
-    scores = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)) * (1 - damping) for kind in ("trust", "distrust")]
-    return reached.groupBy("host").agg(scores[0].alias("trust"), scores[1].alias("distrust"))
+            if step + STEPS_PER_SAVE >= least_steps:
+                now = reached.groupBy("host").agg(*sides).agg(F.count("*"), F.sum(F.xxhash64(state).cast("decimal(38,0)"))).first()
+                if now == seen and step >= least_steps:
+                    break
+                seen = now
+    return reached.groupBy("host").agg(*sides)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, most_distrust: float = MOST_DISTRUST) -> DataFrame:
@@ -138,9 +155,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, most_distrust: float = MOST_D
     seeds = ruled.repartition("host", "share").groupBy("host", "share").agg(*counts)
     seeds = seeds.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     links = page_links(pages.select(url_host(F.col("url")).alias("host"), "html"))
-    scores = propagate(links, seeds.where("host != '' and trust + distrust > 0"))
-    distrusted = F.coalesce(F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust")), F.lit(False))
-    known = fitting.join(scores.withColumn("by_links", F.when(distrusted, "block").otherwise("allow")), "host", "full")
+    scores = propagate(links, seeds.where("host != '' and trust + distrust > 0"), most_distrust=most_distrust)
+    known = fitting.join(scores.withColumn("by_links", F.when(_distrusted(most_distrust), "block").otherwise("allow")), "host", "full")
     judged = addresses.join(known, "host", "left").withColumn("found", longest_rule())
     verdict = F.coalesce("found.rule_verdict", "by_links", F.lit("allow")).alias("verdict")
     return judged.select("page_id", "host", "path", "found.rule", verdict, "trust", "distrust")

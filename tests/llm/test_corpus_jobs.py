@@ -123,6 +123,13 @@ def test_link_graph_matches_matrix_powers(spark):
         assert np.allclose([found.get(h, (0, 0))[side] for h in hosts], expected, atol=1e-3)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(45)], "from_host string, to_host string, links long")
+    seeds = spark.createDataFrame([("h45", 0, 1)], "host string, trust long, distrust long")
+    found = link_graph.propagate(links, seeds).where("distrust > 0 and trust = 0")
+    assert found.count() == 46
+
+
 def test_urls_are_judged_by_the_longest_rule_and_else_by_their_host(spark):
     link = '<a class="x" href="https://{}/p">'.format
     rows = [
