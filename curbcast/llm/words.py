@@ -70,6 +70,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, drop: bytes = b"") -> tup
 
     Bytes in ``drop`` are taken out first, so a word of nothing else vanishes.
     """
+    bounds, (hashes,) = word_start_hashes(data, offsets, (None,), drop)
+    return bounds, hashes
+
+
+def word_start_hashes(data: np.ndarray, offsets: np.ndarray, lengths: tuple[int | None, ...], drop: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, with a row of hashes for the first bytes of all words, per length; None is the whole word."""
     data = _LOWER[data]
     if drop:
         keep = np.ones(256, dtype=bool)
@@ -79,7 +85,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, drop: bytes = b"") -> tup
         data = data[keep]
     size = len(data)
     if not size:
-        return np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64)
+        return np.zeros(len(offsets), np.int64), np.zeros((len(lengths), 0), np.uint64)
     inside = np.zeros(size + 1, dtype=bool)
     np.logical_not(_SPACE[data], out=inside[:size])
     starts = inside[:size].copy()
@@ -91,8 +97,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, drop: bytes = b"") -> tup
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, size), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE_BASE, size)[starts])
-    return np.searchsorted(starts, offsets), hashes
+    scale, before = _power_table(_INVERSE_BASE, size)[starts], sums[starts]
+    stops = (ends if length is None else np.minimum(ends, starts + length) for length in lengths)
+    return np.searchsorted(starts, offsets), np.stack([mix((sums[stop] - before) * scale) for stop in stops])
 
 
 def shingle_hashes(bounds: np.ndarray, words: np.ndarray, length: int, keep_short: bool = True) -> tuple[np.ndarray, np.ndarray]:
