@@ -23,8 +23,11 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _NUMBER = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ADDRESS = re.compile(r"(?:mailto:|sip:)[^\s<>\"']+@[^\s<>\"']+|tel:\+?[0-9][0-9().-]{5,}|[a-z]+://[^\s/@<>\"']+:[^\s/@<>\"']+@[^\s<>\"']+", re.I)
-_CUE_END = r"[\"']?(?:\s+(?i:number|no\.?|id|is))?\s*[=:#]?\s*[\"']?"
+_ADDRESS_TEXT = re.compile(r"[^\s<>\"']*")
+_CREDENTIALS = re.compile(r"[^\s/@<>\"']*")
+_CALL = re.compile(r"\+?[0-9][0-9().-]{5,}")
+# blanks are taken as a whole, so long runs of them are not tried part by part
+_CUE_END = r"[\"']?(?:\s++(?i:number|no\.?|id|is))?\s*+[=:#]?\s*+[\"']?"
 _ACCOUNT = re.compile(_CUE_END + r"([A-Za-z0-9_+/-]{8,}={0,2})")
 _DIGIT_GROUPS = re.compile(_CUE_END + r"((?:[A-Z]{1,3}[\x20\xa0]?)?[0-9]{2,}(?:[\x20\xa0][0-9]{2,})*)(?![A-Za-z0-9_+/=-])")
 _IBAN_GROUPS = re.compile(_CUE_END + r"([A-Za-z]{2}[0-9]{2}(?:[\x20\xa0][A-Za-z0-9]{4}){2,7}(?:[\x20\xa0][A-Za-z0-9]{1,3})?)(?![A-Za-z0-9])")
@@ -58,8 +61,39 @@ def _iban(code: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
-def _account(text: str, place: int) -> tuple[int, int] | None:
-    """The span of the code that a cue before ``place`` announces."""
+class _Addresses:
+    """The addresses of one text, which are asked for from left to right."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.end = self.last_at = 0
+
+    def span(self, start: int, body: int) -> tuple[int, int] | None:
+        """The span of the address whose scheme is at ``start`` and whose body begins at ``body``."""
+        text = self.text
+        if text[body - 2 : body] == "//":
+            at = _CREDENTIALS.match(text, body).end()
+            if text[at : at + 1] != "@" or text.find(":", body + 1, at - 1) < 0:
+                return None
+            end = _ADDRESS_TEXT.match(text, at).end()
+            return (start, end) if end > at + 1 else None
+        if text[start:body].lower() == "tel:":
+            match = _CALL.match(text, body)
+            return match and (start, match.end())
+        if body > self.end:
+            # schemes that follow in the same stretch share its end and its last at-sign
+            self.end = _ADDRESS_TEXT.match(text, body).end()
+            self.last_at = text.rfind("@", body, self.end - 1)
+        return (start, self.end) if self.last_at > body else None
+
+
+def _account(text: str, place: int, digits_from: int = 0) -> tuple[int, int] | int | None:
+    """The span of the code that a cue before ``place`` announces.
+
+    Where a long word without digits follows, its end: up to there, no word has any.
+    """
+    if place < digits_from:
+        return None
     if match := _IBAN_GROUPS.match(text, place):
         groups = re.split("[\x20\xa0]", match[1])
         # short words that follow look like further groups
@@ -71,8 +105,8 @@ def _account(text: str, place: int) -> tuple[int, int] | None:
         # two letters and that many digits are an IBAN, here one with wrong check digits
         if len(code) >= 8 and not (len(code) < len(match[1]) and len(code) >= 15 and re.match("[A-Z]{2}[0-9]", match[1])):
             return match.span(1)
-    if (match := _ACCOUNT.match(text, place)) and any(c in "0123456789" for c in match[1]):
-        return match.span(1)
+    if match := _ACCOUNT.match(text, place):
+        return match.span(1) if any(c in "0123456789" for c in match[1]) else match.start(1) + len(match[1].rstrip("="))
     return None
 
 
@@ -89,7 +123,8 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     count in any case of A-Z.
     """
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    email_end = ip_end = number_end = phone_end = address_end = account_end = 0
+    email_end = ip_end = number_end = phone_end = address_end = account_end = digits_from = 0
+    addresses = _Addresses(text)
     last_digit = -2
     # bytes.lower() changes A-Z only, so all places stay
     lowered = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
@@ -97,7 +132,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
         if anchor == "digit":
             if last != last_digit + 1 and last >= ip_end and (match := _IP.match(text, last)):
                 ip_end = match.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
                     found["ip"].append(match.span())
             last_digit = last
             if last >= number_end and (match := _NUMBER.match(text, last)):
@@ -120,11 +155,14 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
                     found["phone"].append(match.span())
         elif anchor == "scheme":
             start = last - length + 1
-            if start >= address_end and (match := _ADDRESS.match(text, start)):
-                address_end = match.end()
-                found["address"].append(match.span())
+            if start >= address_end and (span := addresses.span(start, last + 1)):
+                address_end = span[1]
+                found["address"].append(span)
         elif last >= account_end and not text[last + 1 : last + 2].isalnum() and not text[max(last - length, 0) : last - length + 1].isalnum():
-            if span := _account(text, last + 1):
+            span = _account(text, last + 1, digits_from)
+            if isinstance(span, int):
+                digits_from = span
+            elif span:
                 account_end = span[1]
                 found["account"].append(span)
     return [(kind, start, end) for kind in KINDS for start, end in found[kind]]

@@ -158,3 +158,15 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, folder):
         assert docs.columns == columns and total * 0.5 < docs.count() <= total, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data).where("copies < 1").isEmpty()
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), data).count() == 0
+
+
+def test_stages_keep_columns_that_are_named_like_their_verdicts(spark):
+    data = f"{data_root()}/sf0.001"
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    names = ["lang_pred", "lang_score", "copies", "document", "others", "kept", "rank", "bin", "size"]
+    docs = docs.select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, data).cache()
+        kept = [column for column in names if column != "copies" or name != "mix"]
+        assert docs.where(" or ".join(f"not `{column}` <=> concat('{column}', doc_id)" for column in kept)).isEmpty(), name
+    assert docs.schema["copies"].dataType.typeName() == "long"

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,26 @@ def test_usual_spellings_of_accounts_and_addresses(text, kind, expected):
     assert found == ([expected] if expected else [])
 
 
+@pytest.mark.parametrize(
+    "text,kinds",
+    # made-up texts that repeat what begins a match
+    [
+        ("0" * 5000 + "1.1.1.1", ["ip"]),
+        ("9" * 5000 + ".1.1.1", []),
+        ("mailto:" * 150_000, []),
+        ("http://" + "a:" * 500_000, []),
+        ("token-" * 150_000, []),
+        ("token" + " " * 1_000_000 + "!", []),
+        ("sip:a@" * 100_000, ["address"]),
+    ],
+)
+def test_long_numbers_and_repeated_anchors(text, kinds):
+    started = time.monotonic()
+    assert [span[0] for span in personal_data.find_personal_data(text)] == kinds
+    # a search that starts anew at every anchor takes minutes
+    assert time.monotonic() - started < 20
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a@b.cd", "x")], "doc_id long, text string, personal_data string")
     found = personal_data.with_personal_data(docs).collect()
