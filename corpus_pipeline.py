@@ -24,9 +24,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Texts without letters go, and those whose best language scores too low.
     """
-    found = identify_languages(docs, fit_language_model(docs.select("doc_id", "text", "lang")))
+    # the other columns go along in one, so none has the name of a verdict
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("others")
+    found = identify_languages(docs.select("text", others), fit_language_model(docs.select("doc_id", "text", "lang")))
     kept = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(kept).select(*docs.columns)
+    return found.where(kept).select(*("text" if name == "text" else F.col(f"others.`{name}`") for name in docs.columns))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +47,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix the sources: the documents taken, with ``copies``, how often each is to be used."""
-    return source_mix(docs).where("copies > 0").select("document.*", "copies")
+    """Mix the sources: the documents taken, with ``copies``, how often each is to be used.
+
+    A column ``copies`` that the documents have is replaced.
+    """
+    return source_mix(docs.drop("copies")).where("copies > 0").select("document.*", "copies")
 
 
 STAGES = [
