@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,28 @@ def test_fit_recovers_planted_weights(spark):
     assert got[(2, "intercept")] == pytest.approx(-0.3 - 0.04 * 60, abs=0.3)
 
 
+def test_fit_minimises_the_penalised_loss():
+    rng = np.random.default_rng(5)
+    x = np.hstack([np.ones((4000, 1)), rng.normal(size=(4000, 5))])
+    y = (rng.random(4000) < 1 / (1 + np.exp(-x @ np.array([0.3, 2.0, -1.0, 0.0, 0.5, 4.0])))).astype(float)
+    beta, converged = training.minimise(x, y, 1.0, 1e-12, 100)
+    slope = x.T @ (1 / (1 + np.exp(-x @ beta)) - y) + np.append(0.0, beta[1:])
+    assert converged and np.abs(slope).max() < 1e-3
+
+
+def test_inputs_that_say_nothing_get_no_weight():
+    rng = np.random.default_rng(6)
+    y = (rng.random(500) < 0.4).astype(float)
+    columns = [np.full(500, 0.1), np.full(500, np.nan), np.where(rng.random(500) < 0.5, np.nan, y)]
+    weights, converged = training.fit_station(columns, y, 1.0, 1e-8, 100)
+    assert converged and np.isnan(weights[1:3]).all() and weights[3] > 1
+
+
+def test_stations_that_still_move_are_named(spark):
+    with pytest.warns(UserWarning, match=r"stations \[1, 2\]|stations \[2, 1\]"):
+        training.fit_logistic_per_station(_synthetic_rows(spark, n=300), store.checkpointer(spark), iterations=1, inputs=("sin_hr_1", "tmax"))
+
+
 def test_scoring_nulls_and_absent_weights(spark):
     weights = spark.createDataFrame(
         [(1, "intercept", 0.5), (1, "tmax", 0.1), (2, "intercept", -1.0)], "station_id long, feature string, weight double"
