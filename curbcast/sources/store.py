@@ -10,8 +10,9 @@ sub-folders, so a stream never resumes from state an older version wrote.
 Writes are reruns-safe: a table is replaced whole (or a partition at a
 time), so running a job twice, or again after a stop, leaves the same rows.
 The model store keeps each published run as its own version and names the
-current one in a small commit table written only after the version is
-complete, so readers never see a half-written store.
+current one in a small numbered commit file written only after the version is
+complete, so readers never see a half-written store, and of two publishers
+that started from the same version only one can commit.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ import os
 import re
 import time
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,29 +120,81 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_version(spark: SparkSession, store: str, df: DataFrame) -> str:
+class StaleVersionError(RuntimeError):
+    """Another version was committed after the one that an update was built on."""
+
+
+def _claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file whole, unless there is one of this name.
+
+    A rename that refuses to replace a file is atomic on HDFS.  On object stores
+    without such a rename, let one publisher work at a time.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    files = target.getFileSystem(settings)
+    stream = files.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), settings)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    try:
+        context.rename(draft, target, options)
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
+def latest_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and version of a store's last commit; 0 and None for an empty store."""
+    try:
+        row = spark.read.text(f"{store}/commits").agg(F.max(F.struct(F.split("value", " ")[0].cast("long"), F.split("value", " ")[1]))).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    return (row[0], row[1]) if row else (0, None)
+
+
+def publish_version(spark: SparkSession, store: str, df: DataFrame, after: int | None = None) -> str:
     """Write ``df`` as a new version of a store, then commit it.
 
     The data goes to ``<store>/versions/version=<v>``; only after that write
-    succeeds is ``v`` appended to ``<store>/commits``.  Readers follow the
-    latest commit, so the switch from one version to the next is atomic.
+    succeeds does a commit name ``v``.  Readers follow the latest commit, so the
+    switch from one version to the next is atomic.  ``after`` is the number of the
+    commit that ``df`` was built on, by default the latest one now.  If another
+    commit has followed it, this one is refused with :class:`StaleVersionError`.
     """
+    if after is None:
+        after = latest_commit(spark, store)[0]
     version = new_version()
     df.write.mode("error").parquet(f"{store}/versions/version={version}")
-    commit = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
-    commit.write.mode("append").parquet(f"{store}/commits")
+    if not _claim(spark, f"{store}/commits/{after + 1:012d}", f"{after + 1} {version}\n"):
+        raise StaleVersionError(f"{store} has changed since commit {after}")
     return version
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    """The latest committed version of a store, or None for an empty store."""
-    try:
-        row = spark.read.parquet(f"{store}/commits").agg(F.max("version")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return row[0] if row else None
+def publish_update(spark: SparkSession, store: str, update: Callable[[DataFrame | None], DataFrame], attempts: int = 20) -> DataFrame:
+    """Publish what ``update`` makes of the latest version (None in an empty store), and return it.
+
+    If another publisher commits in the meantime, the update is made again on
+    top of that version, so neither loses anything.
+    """
+    for attempt in range(attempts):
+        number, version = latest_commit(spark, store)
+        current = None if version is None else read_version(spark, store, version)
+        try:
+            return read_version(spark, store, publish_version(spark, store, update(current), number))
+        except StaleVersionError:
+            if attempt == attempts - 1:
+                raise
 
 
 def read_version(spark: SparkSession, store: str, version: str) -> DataFrame:
