@@ -151,14 +151,13 @@ def chronological_position(readings: DataFrame) -> DataFrame:
 
 
 def sort_chronological(readings: DataFrame) -> DataFrame:
-    """Order readings by station and time, for writing in that order.
+    """Order rows by ``year``, station and time, for writing in that order.
 
-    Range partitioning on (station, time) keeps each partition a contiguous
-    run of the order and splits a busy station over several partitions.
+    Range partitioning keeps each partition a contiguous run of the order and
+    splits a busy station over several partitions.
     """
-    return readings.repartitionByRange("station_id", "occupancydatetime").sortWithinPartitions(
-        "station_id", "occupancydatetime"
-    )
+    order = ["year", "station_id", "occupancydatetime"]
+    return readings.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def attach_daily_weather(df: DataFrame, daily: DataFrame, time_col: str = "occupancydatetime") -> DataFrame:

@@ -22,6 +22,9 @@ from curbcast.functions.geo import chord_for_distance, grid_cell, great_circle_d
 # Largest radius in the common case: searches ask for at most 10 blocks.
 BASE_RADIUS_MILES = MAX_BLOCKS * MILES_PER_BLOCK
 
+# Searches for a busy place are spread over this many join keys.
+SHARES = 32
+
 # Coarser grid levels double the cube edge; this many levels cover the sphere.
 MAX_LEVEL = int(math.ceil(math.log2(2.0 / chord_for_distance(BASE_RADIUS_MILES)))) + 1
 
@@ -53,6 +56,11 @@ def _level_of_radius(radius, base_radius: float = BASE_RADIUS_MILES):
     return F.least(F.ceil(F.log2(ratio)), F.lit(MAX_LEVEL)).cast("int")
 
 
+def distinct_places(requests: DataFrame) -> DataFrame:
+    """Each destination and radius once (``q_lat, q_lng, q_radius``), however many searches share it."""
+    return requests.select("q_lat", "q_lng", "q_radius").distinct()
+
+
 def stations_within_radius(
     requests: DataFrame,
     stations: DataFrame,
@@ -65,7 +73,10 @@ def stations_within_radius(
     ``requests`` carries ``request_id, latitude, longitude`` and the radius
     column; ``stations`` carries ``station_id, latitude, longitude`` and any
     further columns, which are passed through, as are the request columns
-    named in ``keep``.  A search up to
+    named in ``keep``.  Distances are computed once per distinct place and radius and
+    then handed to the searches that share it, a busy place's in ``SHARES`` parts.
+
+    A search up to
     ``base_radius`` probes the finest grid (level 0); a larger radius probes
     a coarser level of the same grid, whose edge doubles per level, so no
     search is capped or dropped.  Stations are placed on every level in a
@@ -83,10 +94,13 @@ def stations_within_radius(
             F.col("longitude").alias("q_lng"),
             F.col(radius_col).alias("q_radius"),
         )
-        .withColumn("level", _level_of_radius("q_radius", base_radius))
+        .withColumn("share", F.pmod(F.hash("request_id"), F.lit(SHARES)))
     )
-    probes = req.withColumn("cell", grid_cell("q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius)))
-    used_levels = req.select("level").distinct()
+    place = ["q_lat", "q_lng", "q_radius"]
+    shares = req.select(*place, "share").distinct()
+    places = distinct_places(shares).withColumn("level", _level_of_radius("q_radius", base_radius))
+    probes = places.withColumn("cell", grid_cell("q_lat", "q_lng", _level_edge_col(F.col("level"), base_radius)))
+    used_levels = places.select("level").distinct()
     cells = (
         stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
@@ -96,11 +110,8 @@ def stations_within_radius(
     cells = with_neighbour_cells(cells, "latitude", "longitude", _level_edge_col(F.col("level"), base_radius))
     joined = probes.join(cells, ["level", "cell"])
     dist = great_circle_distance("q_lat", "q_lng", "latitude", "longitude")
-    return (
-        joined.withColumn("dist", dist)
-        .where(F.col("dist") <= F.col("q_radius"))
-        .drop("level", "cell", "q_lat", "q_lng", "q_radius")
-    )
+    found = joined.withColumn("dist", dist).where(F.col("dist") <= F.col("q_radius")).drop("level", "cell")
+    return req.join(shares.join(found, place), [*place, "share"]).drop(*place, "share")
 
 
 def with_position(pairs: DataFrame, name: str = "position", part: str = "request_id") -> DataFrame:

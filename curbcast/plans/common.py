@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.config import MILES_PER_BLOCK
-from curbcast.operators import features, readings, search, stations, weather
+from curbcast.operators import features, readings, scoring, search, stations, weather
 from curbcast.sources import tables
 
 
@@ -65,6 +65,15 @@ def requests_with_radius(spark: SparkSession, data_dir: str, requests: DataFrame
     return req.withColumn("radius", F.col("blocks") * F.lit(MILES_PER_BLOCK))
 
 
+def _stations_in_reach(
+    spark: SparkSession, data_dir: str, stations: DataFrame, requests: DataFrame | None, keep: tuple[str, ...]
+) -> DataFrame:
+    req = requests_with_radius(spark, data_dir, requests).select(
+        "request_id", *keep, "latitude", "longitude", "radius"
+    )
+    return search.stations_within_radius(req, stations, keep=keep)
+
+
 def nearby_stations(
     spark: SparkSession, data_dir: str, requests: DataFrame | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -72,11 +81,7 @@ def nearby_stations(
 
     Request columns named in ``keep`` are carried along.
     """
-    req = requests_with_radius(spark, data_dir, requests).select(
-        "request_id", *keep, "latitude", "longitude", "radius"
-    )
-    pairs = search.stations_within_radius(req, catalogue(spark, data_dir), keep=keep)
-    return search.with_position(pairs, "position")
+    return search.with_position(_stations_in_reach(spark, data_dir, catalogue(spark, data_dir), requests, keep), "position")
 
 
 def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +95,15 @@ def stations_with_model(
     requests: DataFrame | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Nearby stations that have at least one weight in the model store."""
+    """Nearby stations that have at least one weight in the model store.
+
+    Stations bring their space count.  They are matched with the models before the search,
+    where each occurs once, and not after it, where a popular one occurs often.
+    """
     models = model_weights(spark, data_dir) if models is None else models
-    near = nearby_stations(spark, data_dir, requests, keep).select("request_id", *keep, "station_id", "dist")
-    return near.join(models.select("station_id").distinct(), "station_id", "left_semi")
+    stations = catalogue(spark, data_dir).select("station_id", "latitude", "longitude", "space_count")
+    stations = stations.join(models.select("station_id").distinct(), "station_id", "left_semi")
+    return _stations_in_reach(spark, data_dir, stations, requests, keep).drop("latitude", "longitude")
 
 
 def ranked_stations(
@@ -107,6 +117,18 @@ def ranked_stations(
     return search.with_position(stations_with_model(spark, data_dir, models, requests, keep), "station_rank")
 
 
+def scorable_stations(
+    spark: SparkSession, data_dir: str, models: DataFrame, requests: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """As :func:`stations_with_model`, each station bringing its weights as well.
+
+    So nothing has to be looked up by station after the search.
+    """
+    stations = catalogue(spark, data_dir).select("station_id", "latitude", "longitude", "space_count")
+    stations = stations.join(scoring.wide_weights(models), "station_id")
+    return _stations_in_reach(spark, data_dir, stations, requests, keep).drop("latitude", "longitude")
+
+
 def weather_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal normal weather for each day of year 1 to 366."""
     return weather.normals_by_day_of_year(spark, daily_weather(spark, data_dir))

@@ -20,9 +20,7 @@ def _ordered_for_storage(valid: DataFrame, load_id: str) -> DataFrame:
     year over several files instead of one task, and keeps files in order.
     """
     df = valid.withColumns({"year": F.year("occupancydatetime"), "load_id": F.lit(load_id)})
-    return df.repartitionByRange("year", "station_id", "occupancydatetime").sortWithinPartitions(
-        "year", "station_id", "occupancydatetime"
-    )
+    return readings.sort_chronological(df)
 
 
 def store_history(
@@ -86,10 +84,7 @@ def prepare_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 5-minute buckets (was a space ever free?) with daily weather."""
     location = store.table_location(spark, data_dir, "station_history")
     hist = common.station_history(spark, data_dir).withColumn("year", F.year("occupancydatetime"))
-    hist = hist.repartitionByRange("year", "station_id", "occupancydatetime").sortWithinPartitions(
-        "year", "station_id", "occupancydatetime"
-    )
-    store.write_table(hist, location, ["year"])
+    store.write_table(readings.sort_chronological(hist), location, ["year"])
     return spark.read.parquet(location).drop("year")
 
 

@@ -237,11 +237,8 @@ def attach_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     table; this is the model input grid before features.
     """
     ranked = common.stations_with_model(spark, data_dir, keep=("target_date",))
-    limits = tables.station_limits(spark, data_dir).select(
-        F.col("elmntkey").alias("station_id"), F.col("space_count").alias("parkingspacecount")
-    )
     slots = F.explode(day_slots("target_date")).alias("slot")
-    return ranked.join(limits, "station_id").select("request_id", "station_id", slots, "parkingspacecount")
+    return ranked.select("request_id", "station_id", slots, F.col("space_count").alias("parkingspacecount"))
 
 
 def station_search_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

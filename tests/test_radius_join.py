@@ -114,3 +114,38 @@ def test_zero_and_negative_radius(spark):
     )
     got = sorted(tuple(r) for r in search.stations_within_radius(requests, stations).select("request_id", "station_id", "dist").collect())
     assert got == [(10, 1, 0.0)]
+
+
+def test_equal_searches_are_answered_once(spark):
+    stations, _ = _frames(spark)
+    place = [F.lit(value).alias(name) for name, value in zip(("latitude", "longitude", "radius"), (*SPOTS[0], 0.7))]
+    many = spark.range(10_000).select(F.col("id").alias("request_id"), *place)
+    joined = search.stations_within_radius(many, stations)
+    found = joined.groupBy("station_id", "dist").count().collect()
+    once = search.stations_within_radius(many.limit(1), stations).select("station_id", "dist").collect()
+    assert sorted((r.station_id, r.dist, r["count"]) for r in found) == sorted((*r, 10_000) for r in once) and once
+    places = many.selectExpr("latitude as q_lat", "longitude as q_lng", "radius as q_radius")
+    assert search.distinct_places(places).count() == 1
+    # the distance is computed below the join that hands the stations to the searches
+    lines = joined._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join Inner" in line]
+    distances = [i for i, line in enumerate(lines) if "ASIN" in line.upper()]
+    assert "share" in lines[joins[0]] and distances and min(distances) > joins[1]
+
+
+def test_forecast_looks_nothing_up_by_station_after_the_search(spark):
+    import os
+
+    from curbcast.plans import forecast
+    from tests.conftest import data_root
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = forecast.forecast_availability(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    # from the top of the plan down, the first join is that of searches and places
+    assert "q_lat" in joins[0] and any("station_id" in line for line in joins[1:])
