@@ -93,6 +93,33 @@ def test_mix_meets_its_targets(spark, folder):
     assert sorted(rows, key=str) == sorted(mixing.mixed_sources(spark, f"{data_root()}/{folder}").collect(), key=str)
 
 
+def test_documents_are_drawn_as_often_as_their_odds_say(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "ab"[i % 2], int(size), float(preference), "x") for i, (size, preference) in enumerate(zip(rng.integers(0, 40, 3000), 2.0 ** rng.integers(-2, 3, 3000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, preference double, rank string").withColumn("bin", F.lit(1))
+    total = {source: sum(r[2] for r in rows if r[1] == source) for source in "ab"}
+    targets = spark.createDataFrame([("a", total["a"], total["a"] * 0.6), ("b", total["b"], total["b"] * 1.3)], "source string, source_size long, target double")
+    drawn = {}
+    for seed in range(6):
+        found = mixing.pareto_mix(docs, targets, seed=seed).collect()
+        for source, share in (("a", 0.6), ("b", 1.3)):
+            own = [r for r in found if r.source == source]
+            assert abs(sum(r["copies"] * r["size"] for r in own) - share * total[source]) <= 20
+            assert abs(sum(r.expected_copies * r["size"] for r in own) - share * total[source]) < 1e-6 * total[source]
+        for r in found:
+            assert r["rank"] == "x" and r["bin"] == 1
+            assert r["copies"] == 0 if not r["size"] else r["copies"] in (int(r.expected_copies + 1e-9), int(r.expected_copies + 1e-9) + 1)
+            if r["size"]:
+                drawn.setdefault((r.source, r.preference, r.expected_copies), []).append(r["copies"])
+    levels = {}
+    for (source, preference, expected), copies in drawn.items():
+        # five standard errors, and what the order of unequal sizes shifts
+        assert abs(np.mean(copies) - expected) < 5 * 0.5 / len(copies) ** 0.5 + 0.01
+        if expected < 2 - 1e-9:
+            levels.setdefault(source, set()).add(round(expected / preference, 6))
+    assert all(len(found) == 1 for found in levels.values()) and len(drawn) == 10
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, 1), (2, "", "a", 1), (None, "x y", None, 1), (3, "z " * 50, "b", 1)], "doc_id long, text string, source string, size int")
     found = mixing.source_mix(docs).select("document.doc_id", "size", "copies").collect()
@@ -100,6 +127,14 @@ def test_mix_of_odd_rows(spark):
     assert mixing.source_mix(docs.limit(0)).collect() == []
 
 
+def test_mix_of_more_sources_than_are_broadcast(spark, monkeypatch):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 9).cast("int")).alias("text"), F.concat(F.lit("s"), F.col("id") % 1200).alias("source"))
+    found = [sorted(tuple(r) for r in mixing.source_mix(docs).select("doc_id", "source_size", "target", "copies").collect())]
+    monkeypatch.setattr(mixing, "MOST_BROADCAST_ROWS", 10)
+    found.append(sorted(tuple(r) for r in mixing.source_mix(docs).select("doc_id", "source_size", "target", "copies").collect()))
+    assert found[0] == found[1] and len(found[0]) == 3000
+
+
 def test_link_graph_matches_matrix_powers(spark):
     rng = np.random.default_rng(4)
     hosts = [f"h{i}" for i in range(9)]
