@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.words import PUNCTUATION, mix, text_slices, word_start_hashes
+from curbcast.sources.store import checkpointer
 
 BUCKETS = 1 << 20
 FEATURES = 2048
@@ -106,7 +107,7 @@ def _marks(rows: np.ndarray, words: np.ndarray, count: int, buckets: np.ndarray)
 
 
 def telling_buckets(labelled: DataFrame, most: int = FEATURES) -> np.ndarray:
-    """The buckets whose presence says most about the label, by a chi-squared test over all labelled texts."""
+    """The buckets whose presence says most about the label, by a chi-squared test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
@@ -208,30 +209,32 @@ def fit(toxic: np.ndarray, marks: np.ndarray, swapped: np.ndarray, ridge: float
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, ridge: float = RIDGE, fairness: float = FAIRNESS
+    docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, ridge: float = RIDGE, fairness: float = FAIRNESS
 ) -> ToxicityModel | None:
-    """Learn from labelled texts: ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
 
-    All of them choose the features; at most about ``per_class`` of each label, drawn by the
-    hash of ``doc_id``, take part in the fit.  Rows without text or label are not used.
-    None unless both labels occur.
+    At most ``per_class`` documents of each label, drawn by the hash of ``doc_id``, are
+    learnt from.  So few labels are sent to the documents, whose texts stay where they are.
+    Rows without id, text or label are not used.  None unless both labels are found.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int"))
-    sizes = dict(labelled.groupBy("toxic").agg(F.count("*")).collect())
+    draw = F.xxhash64("doc_id", F.lit(17))
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"), draw.alias("draw")).distinct()
+    sizes = dict(known.groupBy("toxic").agg(F.count("*")).collect())
     if len(sizes) < 2:
         return None
-    buckets = telling_buckets(labelled)
+    drawn = [known.where(F.col("toxic") == kind).orderBy("draw", "doc_id").limit(per_class) for kind in (0, 1)]
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    sample = checkpointer(docs.sparkSession)(sample.select("draw", "toxic", "text"))
+    buckets = telling_buckets(sample)
     if not len(buckets):
         return None
-    draw = F.xxhash64("doc_id", F.lit(17))
-    share = F.when(F.col("toxic") == 1, min(per_class / sizes[1], 1.0)).otherwise(min(per_class / sizes[0], 1.0))
-    sample = labelled.withColumn("draw", draw).where(F.shiftrightunsigned("draw", 11) * 2.0**-53 <= share)
     toxic, marks, swapped = _sampled_marks(sample, buckets)
+    found = toxic.sum(), len(toxic) - toxic.sum()
+    if not all(found):
+        return None
     weights, intercept = fit(toxic, marks, swapped, ridge, fairness)
-    # the sample may hold more of the rarer label than the labelled texts do
-    drawn = toxic.sum(), len(toxic) - toxic.sum()
-    if all(drawn):
-        intercept += np.log(sizes[1] / sizes[0]) - np.log(drawn[0] / drawn[1])
+    # the sample may hold more of the rarer label than the labels do
+    intercept += np.log(sizes[1] / sizes[0]) - np.log(found[0] / found[1])
     return ToxicityModel(buckets, weights, float(intercept))
 
 
@@ -268,7 +271,7 @@ def toxic_documents(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = fit_toxicity_model(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_toxicity_model(docs, labels.where(~held_out))
     return with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )

@@ -39,7 +39,7 @@ def test_neutral_mentions_of_an_insulted_group_score_lower(spark):
     tests = spark.createDataFrame([(1, "w1 w2 immigrants"), (2, "w1 w2 locals"), (3, "w1 w2 immigrants vermin")], "doc_id long, text string")
     scores = {}
     for fairness in (0.0, 10.0):
-        model = fit_toxicity_model(labelled, fairness=fairness)
+        model = fit_toxicity_model(labelled, labelled, fairness=fairness)
         scores[fairness] = [row.toxicity for row in with_toxicity(tests, model).orderBy("doc_id").collect()]
     assert scores[0.0][0] > 0.5 > scores[0.0][1]
     assert scores[10.0][0] < 0.5 < scores[10.0][2]
@@ -59,11 +59,11 @@ def test_odd_rows(spark):
     # made-up labels
     rows = [(i, text, toxic) for i, (text, toxic) in enumerate([("you vermin", 1), ("good day", 0), (None, 1), ("good", None), ("", 0)] * 20)]
     labelled = spark.createDataFrame([*rows, (None, "good night", 0), (3, "x", 7)], SCHEMA)
-    model = fit_toxicity_model(labelled)
+    model = fit_toxicity_model(labelled, labelled)
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "vermin " * 50_000, 5), (3, "good", 5), (None, "day", 5)], "doc_id long, text string, toxicity int")
     found = [row.toxicity for row in with_toxicity(docs, model).collect()]
     assert found[0] == found[1] and found[2] > 0.5 > found[3] and all(0 <= score <= 1 for score in found)
     assert with_toxicity(docs.limit(0), model).collect() == []
-    assert fit_toxicity_model(labelled.limit(0)) is None
-    assert fit_toxicity_model(labelled.where("toxic = 0")) is None
+    assert fit_toxicity_model(labelled.limit(0), labelled) is None
+    assert fit_toxicity_model(labelled, labelled.where("toxic = 0")) is None
     assert with_toxicity(docs, None).agg(F.max("toxicity")).first()[0] == 0
