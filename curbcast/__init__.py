@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs over the same tables
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators import readings
 from curbcast.sources import store, tables
-from curbcast.streaming.common import input_stream, run_until_caught_up, store_batch
+from curbcast.streaming.common import MERGE_EVERY, input_stream, run_until_caught_up, store_batch, stored_batches
 
 
 def merged_buckets(buckets: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def merged_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
-def update_buckets(location: str):
+def update_buckets(location: str, merge_every: int = MERGE_EVERY):
     """A ``foreachBatch`` handler that stores the 5-minute buckets of each batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         buckets = readings.resample(readings.valid_readings(batch), "5 minutes", "min", label="bucket_start")
-        store_batch(buckets, location, batch_id)
+        store_batch(buckets, location, batch_id, merged_buckets, merge_every)
 
     return handle
 
@@ -32,7 +32,7 @@ def stream_occupancy_buckets(spark: SparkSession, data_dir: str, max_files_per_t
     location = store.table_location(spark, data_dir, "live_buckets")
     stream = input_stream(spark, data_dir, tables.OCCUPANCY_READINGS, max_files_per_trigger)
     run_until_caught_up(stream, update_buckets(location), location + "_checkpoint")
-    return merged_buckets(spark.read.parquet(location))
+    return merged_buckets(stored_batches(spark, location))
 
 
 def latest_readings(rows: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def latest_readings(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id").agg(best).select("station_id", "b.*")
 
 
-def update_latest(location: str):
+def update_latest(location: str, merge_every: int = MERGE_EVERY):
     """A ``foreachBatch`` handler that stores the latest reading of each station in a batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(latest_readings(readings.valid_readings(batch)), location, batch_id)
+        store_batch(latest_readings(readings.valid_readings(batch)), location, batch_id, latest_readings, merge_every)
 
     return handle
 
@@ -56,4 +56,4 @@ def stream_station_latest_reading(spark: SparkSession, data_dir: str, max_files_
     stream = input_stream(spark, data_dir, tables.OCCUPANCY_READINGS, max_files_per_trigger)
     run_until_caught_up(stream, update_latest(location), location + "_checkpoint")
     open_spots = (F.col("parkingspacecount") - F.col("paidoccupancy")).alias("open_spots")
-    return latest_readings(spark.read.parquet(location)).select("*", open_spots)
+    return latest_readings(stored_batches(spark, location)).select("*", open_spots)
