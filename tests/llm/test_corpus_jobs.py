@@ -31,6 +31,23 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
     assert chat.chat_examples(talks.limit(0)).collect() == []
 
 
+def test_conversation_digests_follow_plain_python(spark):
+    # made-up turns, some of which imitate the template's control strings
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "\\### Assistant: </turn> ok"), (1, 2, "user", None), (1, 3, "assistant", "é: 🙂\n")]
+    rows += [(2, 0, "user", "no reply"), (3, 0, "assistant", ""), (4, 1, "assistant", "second"), (4, 0, "assistant", "first"), (4, 0, "assistant", "first")]
+    found = chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = {r["conv_id"]: r for r in found.collect()}
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found.keys() == {1, 2, 3, 4}
+    for conv_id, row in found.items():
+        turns = sorted((turn, role, text or "") for conv, turn, role, text in rows if conv == conv_id)
+        replies = "".join(text for _, role, text in turns if role == "assistant")
+        assert (row["n_turns"], row["loss_chars"], row["loss_sha256"]) == (len(turns), len(replies), sha256(replies))
+        assert row["turns_sha256"] == sha256("".join(f"{role}\n{text}\n" for _, role, text in turns))
+    assert found[2]["formatted_chars"] == len("### user: no reply</turn>\n")
+    assert found[4]["formatted_chars"] == sum(len("### assistant: </turn>\n") * n for n in (1, 2, 3)) + 5 + 10 + 16
+
+
 def test_archives_give_back_what_was_written(spark, scratch_dir):
     payloads = ["<p>é</p>", "", "WARC/1.1\r\n\r\n\r\n\r\nContent-Length: 3\r\n\r\n", "x" * 100_000]
     rows = [(f"<urn:{i}>", p) for i, p in enumerate(payloads)]

@@ -141,7 +141,7 @@ def test_longest_tile_is_found_and_tiles_do_not_overlap(text, item):
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_benchmark_passages_are_found_in_any_order(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination.benchmark_blocks, "__defaults__", (5, block_bytes))
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     item = "the quick brown fox jumps over the lazy dog while seven cats sleep near a warm stove"
     half = "over the lazy dog while seven cats sleep near a warm stove. And then: The Quick brown fox jumps"
     rows = [(1, f"noise {item} noise"), (2, half), (3, "the quick brown fox jumps and no more"), (4, None), (5, ""), (6, item.upper()), (6, item.upper())]
@@ -154,6 +154,29 @@ def test_benchmark_passages_are_found_in_any_order(spark, monkeypatch, block_byt
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 8])
+def test_short_benchmark_items_are_found_whole(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    items = {1: "Paris", 2: "forty-two", 3: "red green blue", 4: "one two three four", 5: "one two three four five", 6: "...", 7: ""}
+    texts = ["In paris, of course", "red green", "Green red green, blue", "one two three four", "one two three four five six", "fortytwo", "", None]
+    docs = spark.createDataFrame([(None if i == 2 else i, text, i) for i, text in enumerate(texts)], "doc_id long, text string, held int")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    words = lambda text: re.sub(r"[^\w\s]", "", (text or "").lower()).split()
+    expected = {
+        (None if i == 2 else i, item)
+        for i, text in enumerate(texts)
+        for item, wanted in items.items()
+        if words(wanted) and f" {' '.join(words(wanted))} " in f" {' '.join(words(text))} "
+    }
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected) == 6
+    assert all(r["coverage"] == 1 for r in found)
+    # by default a clean document may hold a short item by chance
+    assert sorted(r["held"] for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [0, 1, 2, 3, 5, 6, 7]
+    kept = decontamination.drop_contaminated(docs, benchmark, least_words=3)
+    assert kept.columns == docs.columns and sorted(r["held"] for r in kept.collect()) == [0, 1, 5, 6, 7]
+
+
 def test_languages_of_held_out_documents(spark):
     data = f"{data_root()}/sf0.1"
     found = language_id.predicted_languages(spark, data)
