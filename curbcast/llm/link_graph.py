@@ -22,6 +22,7 @@ TOLERANCE = 0.01
 STEPS_PER_SAVE = 4
 MOST_DISTRUST = 0.5
 SHARES = 64
+BUSY_PART = 1000
 
 #: Site rules: (host with its subdomains, start of the path, verdict).
 SITE_RULES = (
@@ -138,6 +139,22 @@ def propagate(
     return reached.groupBy("host").agg(*sides)
 
 
+def busy_hosts(pages: DataFrame) -> list[str]:
+    """Hosts that have more than one page in ``BUSY_PART``; there are fewer of them than that."""
+    least = pages.count() / BUSY_PART
+    return [row[0] for row in pages.groupBy("host").count().where(F.col("count") > least).collect()]
+
+
+def with_host(pages: DataFrame, hosts: DataFrame, busy: list[str], how: str = "inner") -> DataFrame:
+    """Join ``pages`` with one row per host.
+
+    The rows of ``busy`` hosts are sent to their pages, so that no task gets all pages of such a host.
+    """
+    found = F.col("host").isin(busy)
+    spread = pages.where(found).join(F.broadcast(hosts.where(found)), "host", how)
+    return spread.union(pages.where(~found).join(hosts.where(~found), "host", how))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, most_distrust: float = MOST_DISTRUST) -> DataFrame:
     """Allow or block every page.
 
@@ -148,16 +165,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, most_distrust: float = MOST_D
     ``path``, ``rule`` (null if none), ``verdict``, ``trust`` and ``distrust``.
     """
     addresses = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    fitting = fitting_rules(addresses.select("host").distinct(), rules)
+    busy, save = busy_hosts(addresses), checkpointer(pages.sparkSession)
+    fitting = save(fitting_rules(addresses.select("host").distinct(), rules))
     # pages of one host are counted in shares, as it may have a large part of all
-    ruled = addresses.join(fitting, "host").select("host", longest_rule()["rule_verdict"].alias("kind"), F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).alias("share"))
+    ruled = with_host(addresses, fitting, busy).select("host", longest_rule()["rule_verdict"].alias("kind"), F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).alias("share"))
     counts = F.count_if(F.col("kind") == "allow").alias("trust"), F.count_if(F.col("kind") == "block").alias("distrust")
     seeds = ruled.repartition("host", "share").groupBy("host", "share").agg(*counts)
     seeds = seeds.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     links = page_links(pages.select(url_host(F.col("url")).alias("host"), "html"))
     scores = propagate(links, seeds.where("host != '' and trust + distrust > 0"), most_distrust=most_distrust)
     known = fitting.join(scores.withColumn("by_links", F.when(_distrusted(most_distrust), "block").otherwise("allow")), "host", "full")
-    judged = addresses.join(known, "host", "left").withColumn("found", longest_rule())
+    judged = with_host(addresses, save(known), busy, "left").withColumn("found", longest_rule())
     verdict = F.coalesce("found.rule_verdict", "by_links", F.lit("allow")).alias("verdict")
     return judged.select("page_id", "host", "path", "found.rule", verdict, "trust", "distrust")
 

@@ -182,7 +182,9 @@ def test_distrust_reaches_the_end_of_a_long_chain(spark):
     assert found.count() == 46
 
 
-def test_urls_are_judged_by_the_longest_rule_and_else_by_their_host(spark):
+@pytest.mark.parametrize("busy_part", [1000, 5, 1])
+def test_urls_are_judged_by_the_longest_rule_and_else_by_their_host(spark, monkeypatch, busy_part):
+    monkeypatch.setattr(link_graph, "BUSY_PART", busy_part)
     link = '<a class="x" href="https://{}/p">'.format
     rows = [
         (1, "http://A.example.org/es/x?q", ""), (2, "https://b.org/en/1", None), (3, "https://example.org/en/17#t", ""), (4, None, ""), (5, "no host", ""),
