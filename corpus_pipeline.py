@@ -14,7 +14,7 @@ from curbcast.llm.exact_dedup import drop_duplicates
 from curbcast.llm.language_id import UNKNOWN, fit_language_model, identify_languages
 from curbcast.llm.mixing import source_mix
 from curbcast.llm.ngram_join import drop_similar
-from curbcast.sources.store import checkpointer
+from curbcast.sources.store import checkpointer, temporary_results
 
 LEAST_LANGUAGE_SCORE = 0.1
 
@@ -64,9 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents."""
-    save = checkpointer(spark)
+    """Apply all stages to the documents.
+
+    Only the last stage's rows stay in the checkpoint folder.
+    """
+    keep = checkpointer(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, data_dir))
-    return docs
+    with temporary_results(spark):
+        save = checkpointer(spark)
+        for _, stage in STAGES[:-1]:
+            with temporary_results(spark):
+                docs = save(stage(spark, docs, data_dir))
+        return keep(STAGES[-1][1](spark, docs, data_dir))

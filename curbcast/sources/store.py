@@ -22,7 +22,9 @@ import os
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -33,6 +35,8 @@ from curbcast import __version__
 
 STORE_CONF = "curbcast.store.dir"
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def _conf(spark: SparkSession, key: str):
     try:
@@ -92,6 +96,8 @@ def checkpointer(spark: SparkSession):
     """
     root = checkpoint_root(spark) + "/curbcast-materialized-" + uuid.uuid4().hex[:12]
     counter = [0]
+    if (folders := _temporary.get()) is not None:
+        folders.append(root)
 
     def materialise(df: DataFrame) -> DataFrame:
         counter[0] += 1
@@ -102,6 +108,24 @@ def checkpointer(spark: SparkSession):
     return materialise
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what every :func:`checkpointer` made inside the block has written.
+
+    For jobs that have stored their result by then, with a checkpointer made outside.
+    Nothing that reads the removed rows can run afterwards.
+    """
+    folders: list[str] = []
+    token = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
     """Replace a stored Parquet table, or with ``dynamic`` only its partitions.
 

@@ -83,3 +83,19 @@ def test_only_better_models_are_promoted(spark):
     kept = [tuple(r) for r in old.select("station_id", "feature", "weight").collect() if r.station_id not in promoted]
     assert sorted(tuple(r) for r in published if r.station_id not in promoted) == sorted(kept)
     assert {r.station_id for r in published} == set(report)
+
+
+def test_only_results_stored_outside_the_block_stay(spark):
+    keep = store.checkpointer(spark)
+    with store.temporary_results(spark):
+        save = store.checkpointer(spark)
+        with store.temporary_results(spark):
+            inner = store.checkpointer(spark)(spark.range(3))
+            rows = save(inner)
+        assert rows.count() == 3 and not _exists(inner)
+        kept = keep(rows)
+    assert kept.count() == 3 and not _exists(rows)
+
+
+def _exists(df) -> bool:
+    return any(os.path.exists(name.removeprefix("file://")) for name in df.inputFiles())
