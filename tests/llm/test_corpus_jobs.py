@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curbcast.llm import chat, link_graph, mixing, warc
+from curbcast.sources import store
 from tests.conftest import data_root
 
 
@@ -214,6 +215,15 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, folder):
     assert corpus_pipeline.STAGES[0][1](spark, docs.limit(0), data).count() == 0
 
 
+def test_a_pipeline_run_leaves_only_its_result(spark):
+    folder = store.checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    corpus = corpus_pipeline.run(spark, f"{data_root()}/odd")
+    assert corpus.where("copies > 0").count() > 0
+    (left,) = {name for name in set(os.listdir(folder)) - before if name.startswith("curbcast-")}
+    assert all(f"/{left}/" in name for name in corpus.inputFiles())
+
+
 def test_stages_keep_columns_that_are_named_like_their_verdicts(spark):
     data = f"{data_root()}/sf0.001"
     docs = spark.read.parquet(f"{data}/documents.parquet")
