@@ -39,8 +39,11 @@ def warc_record(record_type: str, content_type: str, headers: dict[str, Column],
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write a column of record texts as gzipped archives, one per task, to a new folder."""
-    records.write.option("lineSep", LINE * 2).option("compression", "gzip").text(path)
+    """Write a column of record texts as gzipped archives, one per task, to a new folder.
+
+    They are compressed for speed, which makes them somewhat larger.
+    """
+    records.write.option("lineSep", LINE * 2).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def parse_warc(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
