@@ -149,3 +149,27 @@ def test_forecast_looks_nothing_up_by_station_after_the_search(spark):
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
     # from the top of the plan down, the first join is that of searches and places
     assert "q_lat" in joins[0] and any("station_id" in line for line in joins[1:])
+
+
+def test_totals_equal_those_of_the_pairs(spark):
+    stations, requests = _frames(spark)
+    pairs = search.stations_within_radius(requests, stations)
+    totals = search.totals_within_radius(requests, stations, n=F.count("*"))
+    assert totals.count() == requests.count()
+    found = {r.request_id: r.n for r in totals.where("n is not null").collect()}
+    assert found == {r.request_id: r["count"] for r in pairs.groupBy("request_id").count().collect()}
+    by_station = {r.station_id: r.n_searches for r in search.searches_by_station(requests, stations).collect()}
+    assert by_station == {r.station_id: r["count"] for r in pairs.groupBy("station_id").count().collect()}
+
+
+def test_first_stations_are_found_among_few_pairs(spark):
+    # made up for the test: a dense square of stations around one destination
+    stations = spark.range(2500).selectExpr(
+        "id as station_id", "47.62 + (id % 50) * 0.0001 as latitude", "-122.35 + floor(id / 50) * 0.0001 as longitude"
+    )
+    requests = spark.createDataFrame([(1, 47.62251, -122.34752, 0.7)], "request_id long, latitude double, longitude double, radius double")
+    every = search.stations_within_radius(requests, stations).where("position <= 8").select("position", "station_id").collect()
+    first = search.stations_within_radius(requests, stations, ranks=(1, 8)).select("position", "station_id").collect()
+    assert sorted(first) == sorted(every) and len(first) == 8
+    places = requests.selectExpr("latitude as q_lat", "longitude as q_lng", "radius as q_radius")
+    assert search._pairs_in_reach(places, stations, nearest=8).count() < 250
