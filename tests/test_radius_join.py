@@ -173,3 +173,13 @@ def test_first_stations_are_found_among_few_pairs(spark):
     assert sorted(first) == sorted(every) and len(first) == 8
     places = requests.selectExpr("latitude as q_lat", "longitude as q_lng", "radius as q_radius")
     assert search._pairs_in_reach(places, stations, nearest=8).count() < 250
+
+
+def test_pairs_arise_in_many_tasks(spark):
+    # made up for the test: stations read by one task, searches all around them
+    stations = spark.range(0, 2500, 1, 1).selectExpr(
+        "id as station_id", "47.6 + (id % 50) * 0.001 as latitude", "-122.35 + floor(id / 50) * 0.001 as longitude"
+    )
+    places = spark.range(300).selectExpr("47.6 + (id % 20) * 0.002 as q_lat", "-122.35 + floor(id / 20) * 0.002 as q_lng", "(1 + id % 3) * 0.07 as q_radius")
+    tasks = search._pairs_in_reach(places, stations).select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() > 4
