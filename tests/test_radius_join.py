@@ -183,3 +183,14 @@ def test_pairs_arise_in_many_tasks(spark):
     places = spark.range(300).selectExpr("47.6 + (id % 20) * 0.002 as q_lat", "-122.35 + floor(id / 20) * 0.002 as q_lng", "(1 + id % 3) * 0.07 as q_radius")
     tasks = search._pairs_in_reach(places, stations).select(F.spark_partition_id().alias("task")).distinct()
     assert tasks.count() > 4
+
+
+def test_days_asked_of_stations_equal_those_of_the_pairs(spark):
+    stations, requests = _frames(spark)
+    requests = requests.withColumn("target_date", F.expr("if(request_id % 7 = 0, null, date_add(date'2024-01-01', int(request_id % 3)))"))
+    days = search.days_asked_of_stations(requests, stations)
+    pairs = search.stations_within_radius(requests, stations, keep=("target_date",)).where("target_date is not null")
+    want = {(r.station_id, r.target_date) for r in pairs.select("station_id", "target_date").collect()}
+    assert want and sorted(map(tuple, days.collect())) == sorted(want)
+    # nothing is ranked for it
+    assert "sort_array" not in days._jdf.queryExecution().optimizedPlan().toString()
