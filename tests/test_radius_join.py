@@ -194,3 +194,21 @@ def test_days_asked_of_stations_equal_those_of_the_pairs(spark):
     assert want and sorted(map(tuple, days.collect())) == sorted(want)
     # nothing is ranked for it
     assert "sort_array" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_outlook_scores_a_station_day_once(spark, monkeypatch):
+    import os
+
+    from curbcast.plans import forecast
+    from curbcast.sources import tables
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "sf0.001")
+    searches = tables.search_requests(spark, root)
+    # made up for the test: every search is asked again under another id
+    repeated = searches.unionByName(searches.withColumn("request_id", F.col("request_id") + 1_000_000))
+    monkeypatch.setattr(tables, "search_requests", lambda *_: repeated)
+    scored, score = [], forecast.slot_scores
+    monkeypatch.setattr(forecast, "slot_scores", lambda s, d, rows, label=None: scored.append(rows) or score(s, d, rows, label))
+    outlook = forecast.forecast_daily_outlook(spark, root)
+    assert scored[0].count() == scored[0].select("station_id", "target_date").distinct().count() < outlook.count()
