@@ -204,3 +204,26 @@ def test_feature_pipeline_matches_training_rows(spark):
     b = sorted(tuple(r) for r in direct.select("occupancydatetime", *HARMONIC_COLUMNS).collect())
     assert a == b
     assert "doy" not in out.columns and "mon" in out.columns
+
+
+def test_likeliest_station_is_found_across_batches(spark):
+    from curbcast.operators import scoring
+    from curbcast.operators.features import TIME_HARMONICS
+
+    # two searches: equal chances go to the nearer station, stations without a score are passed over
+    rows = [(1, 10, 1, None), (1, 11, 2, 0.5), (1, 12, 3, 0.5), (1, 13, 4, -2.0), (2, 13, 1, None)]
+    found = spark.createDataFrame(rows, "request_id long, station_id long, station_rank int, z double").coalesce(1)
+    # station 13 is the likeliest early in each hour
+    weights = {name: F.when((F.col("station_id") == 13) & (F.lit(name) == "sin_min_1"), 4.0) for name in TIME_HARMONICS}
+    found = found.withColumns({f"w_{name}": weight for name, weight in weights.items()})
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        best = scoring.likeliest_per_slot(found).orderBy("slot_index").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.slot_index for r in best] == list(range(120)) and {r.request_id for r in best} == {1}
+    late = {i for i in range(120) if -2.0 + 4.0 * math.sin(2.0 * math.pi * (i % 12) / 12) > 0.5}
+    assert {r.slot_index: r.station_id for r in best} == {i: 13 if i in late else 11 for i in range(120)}
+    assert all(r.station_rank == (4 if r.station_id == 13 else 2) for r in best)
